@@ -15,8 +15,8 @@ WITH ev AS (
 ), items AS (
   SELECT restaurant_id, active_from, active_to, unnest(menu) AS item, generate_subscripts(menu, 1) AS pos FROM r
 ), p AS (
-  SELECT restaurant_id, item._id AS product_id, arg_min(item.price, pos) AS product_price,
-         arg_min(item.category, pos) AS category, active_from, active_to
+  SELECT restaurant_id, item._id AS product_id, arg_min(item, pos).price AS product_price,
+         arg_min(item, pos).category AS category, active_from, active_to
   FROM items WHERE item._id IS NOT NULL GROUP BY restaurant_id, item._id, active_from, active_to
 ), f AS (
   SELECT l.id AS event_id, l.line_no, l.event_value ->> 'order_id' AS order_key, l.line ->> 'product_id' AS product_id,

@@ -7,7 +7,7 @@ WITH v AS (
 ), items AS (
   SELECT restaurant_id, active_from, active_to, unnest(menu) AS item, generate_subscripts(menu, 1) AS pos FROM r
 )
-SELECT restaurant_id, item._id AS product_id, arg_min(item.name, pos) AS product_name,
-       arg_min(item.price, pos) AS product_price, active_from, active_to
+SELECT restaurant_id, item._id AS product_id, arg_min(item, pos).name AS product_name,
+       arg_min(item, pos).price AS product_price, active_from, active_to
 FROM items WHERE item._id IS NOT NULL
 GROUP BY restaurant_id, item._id, active_from, active_to

@@ -1,2 +1,2 @@
-SELECT _id AS user_id, arg_max(name, update_ts) AS user_name, arg_max(login, update_ts) AS user_login
-FROM user_docs GROUP BY _id
+SELECT _id AS user_id, name AS user_name, login AS user_login FROM user_docs
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY update_ts DESC, name DESC NULLS LAST, login DESC NULLS LAST) = 1

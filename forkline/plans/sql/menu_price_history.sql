@@ -3,7 +3,7 @@ WITH v AS (
 ), items AS (
   SELECT _id AS restaurant_id, update_ts AS active_from, unnest(menu) AS item, generate_subscripts(menu, 1) AS pos FROM v
 ), p AS (
-  SELECT restaurant_id, item._id AS product_id, arg_min(item.price, pos) AS product_price, active_from
+  SELECT restaurant_id, item._id AS product_id, arg_min(item, pos).price AS product_price, active_from
   FROM items WHERE item._id IS NOT NULL GROUP BY restaurant_id, item._id, active_from
 ), h AS (
   SELECT *, lag(product_price) OVER (PARTITION BY product_id ORDER BY active_from) AS old_price,

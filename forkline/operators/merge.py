@@ -43,7 +43,13 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], order_b
         fresh = incoming.dropDuplicates(keys)
         kept = current.join(fresh.select(*keys), keys, "left_anti")
         return kept.unionByName(fresh)
-    return latest_per_key(current.unionByName(incoming), keys, order_by).select(*cols)
+    # Only keys present in the batch are compared; the rest of the table passes through an
+    # anti-join against the (usually small) set of incoming keys.
+    incoming_keys = incoming.select(*keys).distinct()
+    untouched = current.join(incoming_keys, keys, "left_anti")
+    touched = current.join(incoming_keys, keys, "left_semi")
+    winners = latest_per_key(touched.unionByName(incoming), keys, order_by).select(*cols)
+    return untouched.unionByName(winners)
 
 
 def upsert_columns(current: DataFrame, incoming: DataFrame, keys: Sequence[str], update_cols: Sequence[str],

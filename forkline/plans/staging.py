@@ -49,6 +49,8 @@ def stage_snapshot(wh: Warehouse, table: str, rows: DataFrame, key: str = "id")
     """Upsert a full snapshot on `key`; a snapshot equal to what is staged writes nothing."""
     _, schema = wh.tables[table]
     cols = [c for c in schema.fieldNames() if c != "load_gen"]
+    if rows.isEmpty():
+        return False
     current = wh.read(table)
     changed = rows.select(*cols).subtract(current.select(*cols))
     if changed.isEmpty():
@@ -96,11 +98,16 @@ def stage_documents(wh: Warehouse, collection: str, docs: DataFrame, limit: int
 
 def stage_all(wh: Warehouse, sources) -> None:
     """Every staging load, in the order the star schema needs them."""
-    stage_snapshot(wh, "stg_ranks", sources.loyalty_ranks)
-    stage_snapshot(wh, "stg_bonus_users", sources.bonus_users)
-    stage_outbox(wh, sources.outbox)
+    has = getattr(sources, "has", lambda name: True)
+    if has("loyalty_ranks"):
+        stage_snapshot(wh, "stg_ranks", sources.loyalty_ranks)
+    if has("bonus_users"):
+        stage_snapshot(wh, "stg_bonus_users", sources.bonus_users)
+    if has("outbox"):
+        stage_outbox(wh, sources.outbox)
     for collection, feed in DOCUMENT_FEEDS.items():
-        stage_documents(wh, collection, getattr(sources, feed))
+        if has(feed):
+            stage_documents(wh, collection, getattr(sources, feed))
 
 
 def cursor_table(wh: Warehouse, layer: str = "stg", keys: list[str] | None = None) -> DataFrame:

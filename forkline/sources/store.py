@@ -15,6 +15,7 @@ Only the small cursor log is read into the driver (one row per workflow and tabl
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from dataclasses import dataclass, field
 
@@ -61,6 +62,7 @@ class Warehouse:
         self.stop_before: set[tuple[str, str]] = set()
         self._pending: list[dict] = []
         self._written: dict[str, int] = {}
+        self._grouped = 0
         self._load_state()
 
     # ------------------------------------------------------------ log
@@ -120,6 +122,11 @@ class Warehouse:
             return self.spark.read.schema(schema).parquet(self.path(name, g))
         return self._read_gens(name, self.committed[name])
 
+    def read_generation(self, name: str, gen: int) -> DataFrame:
+        """One written generation of a snapshot table, committed or not (for the run that wrote it)."""
+        _, schema = self.tables[name]
+        return self.spark.read.schema(schema).parquet(self.path(name, gen))
+
     def read_since(self, name: str, after_gen: int) -> DataFrame:
         """Rows an append table gained in generations after `after_gen`, pruned by folder."""
         return self._read_gens(name, [g for g in self.committed.get(name, []) if g > after_gen])
@@ -174,4 +181,21 @@ class Warehouse:
 
     def commit(self, layer: str, key: str, cursor: Cursor, tables: dict[str, int]) -> None:
         self.record(layer, key, cursor, tables)
-        self.flush()
+        if not self._grouped:
+            self.flush()
+
+    @contextlib.contextmanager
+    def grouped_commits(self):
+        """Append the cursors of several workflows in one log write at the end of the block."""
+        self._grouped += 1
+        try:
+            yield self
+        except BaseException:
+            # Nothing of the block reaches the log; forget its queued cursors and generations.
+            self._grouped = 0
+            self._pending = []
+            self._load_state()
+            raise
+        self._grouped -= 1
+        if not self._grouped:
+            self.flush()

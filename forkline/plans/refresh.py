@@ -87,6 +87,12 @@ class Batch:
     # Names of the tables known to hold rows; None when unknown. Lets a run skip empty loads
     # without a job to find out.
     present: frozenset | None = None
+    # False when rows may arrive out of change-time order (streams): loads then merge every row of
+    # the batch instead of selecting rows after their cursor; the merges are order-independent.
+    ordered: bool = True
+
+    def cursor(self, wh: Warehouse, layer: str, key: str) -> Cursor | None:
+        return wh.cursor(layer, key) if self.ordered else None
 
     def has(self, name: str) -> bool:
         return self.present is None or name in self.present
@@ -113,6 +119,13 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root, WAREHOUSE_TABLES)
 
 
+def _advance(cur: Cursor | None, pos):
+    """The later of the stored position and the batch's last position."""
+    if cur is None or cur.last_ts is None:
+        return pos
+    return max((cur.last_ts, cur.last_key or ""), pos)
+
+
 def _seen(cur: Cursor | None) -> int:
     return (cur.deps or {}).get("seen", 0) if cur else 0
 
@@ -141,10 +154,11 @@ def load_users(wh: Warehouse, batch: Batch) -> bool:
     if not batch.has("user_docs"):
         return False
     cur = wh.cursor("dds", "users")
-    rows = changes_after(batch.user_docs, cur)
+    rows = changes_after(batch.user_docs, batch.cursor(wh, "dds", "users"))
     pos = last_position(rows)
     if pos is None:
         return False
+    pos = _advance(cur, pos)
     latest = latest_per_key(rows.select("_id", "update_ts", "name", "login"), ["_id"], "update_ts")
     new = latest.select(F.col("_id").alias("user_id"), F.col("name").alias("user_name"),
                         F.col("login").alias("user_login"), "update_ts", F.lit(wh.stamp()).alias("load_gen"))
@@ -159,10 +173,11 @@ def load_restaurants(wh: Warehouse, batch: Batch) -> bool:
     if not batch.has("restaurant_docs"):
         return False
     cur = wh.cursor("dds", "restaurants")
-    rows = changes_after(batch.restaurant_docs, cur)
+    rows = changes_after(batch.restaurant_docs, batch.cursor(wh, "dds", "restaurants"))
     pos = last_position(rows)
     if pos is None:
         return False
+    pos = _advance(cur, pos)
     new = distinct_versions(rows.select("_id", "update_ts", "name"), ["_id", "update_ts"]).select(
         F.col("_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"), F.col("update_ts").alias("active_from"))
     touched = new.select("restaurant_id").distinct()
@@ -181,10 +196,11 @@ def load_products(wh: Warehouse, batch: Batch) -> bool:
     if not batch.has("restaurant_docs"):
         return False
     cur = wh.cursor("dds", "products")
-    rows = changes_after(batch.restaurant_docs, cur)
+    rows = changes_after(batch.restaurant_docs, batch.cursor(wh, "dds", "products"))
     pos = last_position(rows)
     if pos is None:
         return False
+    pos = _advance(cur, pos)
     versions = distinct_versions(rows.select("_id", "update_ts", "menu"), ["_id", "update_ts"]).select(
         F.col("_id").alias("restaurant_id"), F.col("update_ts").alias("active_from"),
         F.lit(None).cast(TS).alias("active_to"), "menu")
@@ -206,10 +222,11 @@ def load_timestamps(wh: Warehouse, batch: Batch) -> bool:
     if not batch.has("order_docs"):
         return False
     cur = wh.cursor("dds", "timestamps")
-    rows = changes_after(batch.order_docs, cur)
+    rows = changes_after(batch.order_docs, batch.cursor(wh, "dds", "timestamps"))
     pos = last_position(rows)
     if pos is None:
         return False
+    pos = _advance(cur, pos)
     times = rows.select(F.col("date").alias("ts")).where(F.col("ts").isNotNull()).distinct()
     new = times.join(wh.read("dim_timestamps").select("ts"), "ts", "left_anti")
     g = wh.write("dim_timestamps", star.time_rows(new))
@@ -224,11 +241,13 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     """Upsert latest order versions and resolve every order whose resolution may have changed."""
     cur = wh.cursor("dds", "orders")
     seen = _seen(cur)
-    rows = changes_after(batch.order_docs, cur)
+    rows = changes_after(batch.order_docs, batch.cursor(wh, "dds", "orders"))
     pos = last_position(rows) if batch.has("order_docs") else None
     dims_changed = wh.changed_since("dim_restaurants", seen) or wh.changed_since("dim_users", seen)
     if pos is None and not dims_changed:
         return False
+    if pos is not None:
+        pos = _advance(cur, pos)
     stamp = wh.stamp()
     state = wh.read("order_state")
     tables = {}

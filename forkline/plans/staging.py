@@ -82,13 +82,21 @@ def stage_outbox(wh: Warehouse, outbox: DataFrame) -> bool:
     return True
 
 
-def stage_documents(wh: Warehouse, collection: str, docs: DataFrame, limit: int | None = None) -> bool:
-    """Stage the next documents after the cursor as envelopes; False when nothing was new."""
+def stage_documents(wh: Warehouse, collection: str, docs: DataFrame, limit: int | None = None,
+                    ordered: bool = True) -> bool:
+    """Stage the next documents after the cursor as envelopes; False when nothing was new.
+
+    With `ordered=False` (rows may arrive out of change-time order, as in streams) every row of
+    the batch is merged; the newest version still wins, so arrival order does not matter.
+    """
     table = f"stg_{collection}"
-    batch = changes_after(docs, wh.cursor("stg", collection), limit=limit)
+    cur = wh.cursor("stg", collection)
+    batch = changes_after(docs, cur if ordered else None, limit=limit)
     pos = last_position(batch)
     if pos is None:
         return False
+    if cur is not None and cur.last_ts is not None:
+        pos = max((cur.last_ts, cur.last_key or ""), pos)
     env = to_envelope(batch, collection).withColumn("load_gen", F.lit(wh.stamp()))
     merged = upsert(wh.read(table), env, ["object_id"], order_by="update_ts")
     g = wh.write(table, merged)
@@ -105,9 +113,10 @@ def stage_all(wh: Warehouse, sources) -> None:
         stage_snapshot(wh, "stg_bonus_users", sources.bonus_users)
     if has("outbox"):
         stage_outbox(wh, sources.outbox)
+    ordered = getattr(sources, "ordered", True)
     for collection, feed in DOCUMENT_FEEDS.items():
         if has(feed):
-            stage_documents(wh, collection, getattr(sources, feed))
+            stage_documents(wh, collection, getattr(sources, feed), ordered=ordered)
 
 
 def cursor_table(wh: Warehouse, layer: str = "stg", keys: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,8 @@ class Warehouse:
         self._pending: list[dict] = []
         self._written: dict[str, int] = {}
         self._grouped = 0
+        # Streams run their micro-batches on driver threads; one lock serialises commits.
+        self.lock = threading.RLock()
         self._load_state()
 
     # ------------------------------------------------------------ log

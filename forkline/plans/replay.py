@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forkline.operators.latest import distinct_versions, latest_per_key
 from forkline.plans import refresh as rf
 from forkline.session import new_workspace
 from forkline.sources import Sources
@@ -53,3 +54,43 @@ def daily_batch_replay(wh, batch: rf.Batch) -> DataFrame:
 def daily_batch_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = rf.open_warehouse(spark, new_workspace(spark, "daily-replay"))
     return daily_batch_replay(wh, rf.Batch.of(Sources(spark, source_dir)))
+
+
+def retry_unmatched_orders(order_docs: DataFrame, restaurant_docs: DataFrame, restaurant_lag_days: int = 1) -> DataFrame:
+    """Orders unmatched at the end of one load day and matched at the end of a later one.
+
+    Orders load on the day of their change; restaurant rows `restaurant_lag_days` later. Instead of
+    running one refresh per day, each order's history is cut into segments between the days its
+    latest loaded version changes. In a segment naming restaurant R with order time t, the order
+    is matched from the first day a row of R with update_ts <= t has arrived (then some version of
+    R holds at t). That day comes from a join on R with the time condition; everything else is
+    aggregation by order, so no day-by-day loop is needed.
+    """
+    v = distinct_versions(order_docs.select("_id", "update_ts", "date", "restaurant"), ["_id", "update_ts"])
+    v = v.withColumn("day", F.to_date("update_ts"))
+    per_day = latest_per_key(v.select("_id", "day", "update_ts", "date", F.col("restaurant.id").alias("rid")),
+                             ["_id", "day"], "update_ts")
+    w = Window.partitionBy("_id").orderBy("day")
+    seg = per_day.withColumn("next_day", F.lead("day").over(w))
+    r = restaurant_docs.select(F.col("_id").alias("r_id"), F.col("update_ts").alias("r_ts"),
+                               F.date_add(F.to_date("update_ts"), restaurant_lag_days).alias("arrival"))
+    cover = seg.join(r, (seg["rid"] == r["r_id"]) & (r["r_ts"] <= seg["date"]), "left").groupBy(
+        "_id", "day").agg(F.min("arrival").alias("covered"))
+    seg = seg.join(cover, ["_id", "day"], "left")
+    matched_from = F.greatest(F.col("day"), F.col("covered"))
+    has_matched = F.col("covered").isNotNull() & (F.col("next_day").isNull() | (matched_from < F.col("next_day")))
+    has_unmatched = F.col("covered").isNull() | (F.col("covered") > F.col("day"))
+    seg = seg.withColumn("m_from", F.when(has_matched, matched_from)).withColumn(
+        "u_from", F.when(has_unmatched, F.col("day")))
+    first_u = seg.groupBy("_id").agg(F.min("u_from").alias("first_unmatched_day"))
+    seg = seg.join(first_u.where(F.col("first_unmatched_day").isNotNull()), "_id")
+    cand = F.greatest(F.col("m_from"), F.date_add(F.col("first_unmatched_day"), 1))
+    ok = F.col("m_from").isNotNull() & (F.col("next_day").isNull() | (cand < F.col("next_day")))
+    out = seg.groupBy("_id", "first_unmatched_day").agg(F.min(F.when(ok, cand)).alias("matched_day"))
+    return out.where(F.col("matched_day").isNotNull()).select(F.col("_id").alias("order_key"), "first_unmatched_day",
+                                                              "matched_day")
+
+
+def retry_unmatched_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return retry_unmatched_orders(s.order_docs, s.restaurant_docs)

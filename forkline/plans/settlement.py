@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forkline import schemas
 from forkline.functions import calendar, money
+from forkline.operators.merge import upsert_columns
 from forkline.plans import star
 from forkline.sources import Sources
 
@@ -193,3 +194,14 @@ def menu_price_mismatches_job(spark, source_dir):
 def unresolved_fact_lines_job(spark, source_dir):
     s = _star(spark, source_dir)
     return unresolved_fact_lines(s.facts, s.sources.order_docs)
+
+
+def merge_settlement(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Merge a recomputed settlement into a stored report.
+
+    New keys are inserted; known keys take all six measures from the recomputation and keep their
+    stored name; keys the recomputation no longer has (a cancelled order or a re-closed version
+    can empty a group) are removed. Keys compare null-safely.
+    """
+    return upsert_columns(existing, fresh.select(*existing.columns), schemas.REPORT_KEYS, MEASURES,
+                          delete_missing=True)

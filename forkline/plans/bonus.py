@@ -18,7 +18,10 @@ from forkline.plans import star
 from forkline.sources import Sources
 
 SUM = "decimal(38,5)"
-ZERO = F.lit(0).cast(SUM)
+
+
+def _zero():
+    return F.lit(0).cast(SUM)
 
 
 def basket_size_distribution(outbox: DataFrame) -> DataFrame:
@@ -37,12 +40,12 @@ def balance_adjustments_by_reason(outbox: DataFrame) -> DataFrame:
 def user_bonus_balance(outbox: DataFrame) -> DataFrame:
     """granted - spent + adjustments per bonus account, over every valid event of either kind."""
     tx = payloads.bonus_transactions(outbox).where(F.col("user_id").isNotNull())
-    granted = F.aggregate("lines", ZERO, lambda acc, l: acc + F.coalesce(l["bonus_grant"], ZERO))
-    spent = F.aggregate("lines", ZERO, lambda acc, l: acc + F.coalesce(l["bonus_payment"], ZERO))
-    t = tx.select("user_id", F.coalesce(granted, ZERO).alias("g"), F.coalesce(spent, ZERO).alias("s"),
-                  ZERO.alias("a"))
+    granted = F.aggregate("lines", _zero(), lambda acc, l: acc + F.coalesce(l["bonus_grant"], _zero()))
+    spent = F.aggregate("lines", _zero(), lambda acc, l: acc + F.coalesce(l["bonus_payment"], _zero()))
+    t = tx.select("user_id", F.coalesce(granted, _zero()).alias("g"), F.coalesce(spent, _zero()).alias("s"),
+                  _zero().alias("a"))
     b = payloads.balance_changes(outbox).where(F.col("user_id").isNotNull()).select(
-        "user_id", ZERO.alias("g"), ZERO.alias("s"), F.coalesce(F.col("delta").cast(SUM), ZERO).alias("a"))
+        "user_id", _zero().alias("g"), _zero().alias("s"), F.coalesce(F.col("delta").cast(SUM), _zero()).alias("a"))
     agg = t.unionByName(b).groupBy("user_id").agg(
         F.sum("g").cast(SUM).alias("granted"), F.sum("s").cast(SUM).alias("spent"),
         F.sum("a").cast(SUM).alias("adjustments"))
@@ -108,7 +111,7 @@ def orders_missing_bonus_event(outbox: DataFrame, order_docs: DataFrame) -> Data
 
 def order_event_amount_reconciliation(outbox: DataFrame, order_docs: DataFrame) -> DataFrame:
     tx = payloads.bonus_transactions(outbox).where(F.col("order_id").isNotNull())
-    cost = F.coalesce(F.aggregate("lines", ZERO, lambda acc, l: acc + F.coalesce(l["product_cost"], ZERO)), ZERO)
+    cost = F.coalesce(F.aggregate("lines", _zero(), lambda acc, l: acc + F.coalesce(l["product_cost"], _zero())), _zero())
     first = tx.groupBy("order_id").agg(F.min_by(cost, F.col("id")).alias("event_cost"))
     o = _closed_latest(order_docs).select(F.col("_id").alias("order_id"), F.col("cost").alias("doc_cost"))
     j = o.join(first, "order_id")

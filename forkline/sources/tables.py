@@ -46,6 +46,12 @@ class Sources:
     source_dir: str
     _cache: dict = field(default_factory=dict)
 
+    @classmethod
+    def of(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
+        """Sources from DataFrames in hand; tables not given are empty."""
+        cache = {name: frames.get(name, spark.createDataFrame([], schema)) for name, schema in schemas.SOURCES.items()}
+        return cls(spark, "", cache)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_source(self.spark, self.source_dir, name)

@@ -1,7 +1,9 @@
-"""Outbox payloads: parse JSON event values once, with declared schemas.
+"""Outbox payloads: parse each JSON event value once, into a VARIANT, and read typed fields.
 
-An event value is valid when it is a well-formed JSON object; malformed text lands in the corrupt
-record column instead of failing the job, so invalid events can be quarantined while the rest load.
+Spark's VARIANT parser keeps JSON numbers as exact decimals (the JSON reader would round them
+through double), decodes escapes, and `try_parse_json` gives NULL for malformed text instead of
+failing the job, so invalid events can be quarantined while the rest load. Fields are read with
+`try_variant_get`: a missing key, a JSON null or a value of another type gives NULL.
 """
 
 from __future__ import annotations
@@ -9,45 +11,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline import schemas
-
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT, "mode": "PERMISSIVE"}
-
 BONUS_TRANSACTION = "bonus_transaction"
 USER_RANK = "user_rank"
 BALANCE_CHANGE = "user_balance_change"
 
+# Typed shape of product_payments; amounts are exact decimal(19,5).
+PAYMENT_LINES = ("array<struct<product_id: string, product_name: string, price: decimal(19,5), "
+                 "quantity: decimal(19,5), product_cost: decimal(19,5), bonus_payment: decimal(19,5), "
+                 "bonus_grant: decimal(19,5)>>")
+
+
+def parse(c: Column) -> Column:
+    return F.try_parse_json(c)
+
 
-def parse_json(c: Column, schema) -> Column:
-    return F.from_json(c, schema, PARSE_OPTIONS)
+def is_object(v: Column) -> Column:
+    """True when the parsed value exists and is a JSON object."""
+    return F.coalesce(v.isNotNull() & F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
-def is_valid(parsed: Column) -> Column:
-    """True when the parsed payload came from a well-formed JSON object."""
-    return parsed.isNotNull() & parsed.getField(schemas.CORRUPT).isNull()
+def field(v: Column, path: str, dtype: str) -> Column:
+    return F.try_variant_get(v, path, dtype)
 
 
-def payment_lines(raw_lines: Column) -> Column:
-    """product_payments text as an array of typed lines; NULL when absent or not a JSON array."""
-    return F.when(F.ltrim(raw_lines).startswith("["), F.from_json(raw_lines, schemas.PAYMENT_LINES))
+def payment_lines(v: Column) -> Column:
+    """product_payments as typed lines; NULL when absent, null or not an array of objects."""
+    return field(v, "$.product_payments", PAYMENT_LINES)
 
 
-def events_of_type(outbox: DataFrame, event_type: str, schema) -> DataFrame:
-    """Events of one type with their payload parsed into column `p` and a `valid` flag."""
-    parsed = parse_json(F.col("event_value"), schema)
+def events_of_type(outbox: DataFrame, event_type: str) -> DataFrame:
+    """Events of one type with the parsed payload in `v` and a `valid` flag."""
     return (outbox.where(F.col("event_type") == F.lit(event_type))
-            .select("id", "event_ts", "event_type", "event_value", parsed.alias("p"))
-            .withColumn("valid", is_valid(F.col("p"))))
+            .select("id", "event_ts", "event_type", "event_value", parse(F.col("event_value")).alias("v"))
+            .withColumn("valid", is_object(F.col("v"))))
 
 
 def bonus_transactions(outbox: DataFrame) -> DataFrame:
     """Valid bonus transaction events: id, event_ts, user_id, order_id and typed `lines`."""
-    ev = events_of_type(outbox, BONUS_TRANSACTION, schemas.BONUS_TRANSACTION).where("valid")
-    return ev.select(
-        "id", "event_ts",
-        F.col("p.user_id").alias("user_id"), F.col("p.order_id").alias("order_id"),
-        payment_lines(F.col("p.product_payments")).alias("lines"),
-    )
+    ev = events_of_type(outbox, BONUS_TRANSACTION).where("valid")
+    v = F.col("v")
+    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
+                     field(v, "$.order_id", "string").alias("order_id"), payment_lines(v).alias("lines"))
 
 
 def bonus_lines(outbox: DataFrame) -> DataFrame:
@@ -68,11 +72,14 @@ def bonus_lines(outbox: DataFrame) -> DataFrame:
 
 
 def rank_events(outbox: DataFrame) -> DataFrame:
-    ev = events_of_type(outbox, USER_RANK, schemas.USER_RANK).where("valid")
-    return ev.select("id", "event_ts", F.col("p.user_id").alias("user_id"), F.col("p.rank_id").alias("rank_id"))
+    ev = events_of_type(outbox, USER_RANK).where("valid")
+    v = F.col("v")
+    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
+                     field(v, "$.rank_id", "bigint").alias("rank_id"))
 
 
 def balance_changes(outbox: DataFrame) -> DataFrame:
-    ev = events_of_type(outbox, BALANCE_CHANGE, schemas.BALANCE_CHANGE).where("valid")
-    return ev.select("id", "event_ts", F.col("p.user_id").alias("user_id"), F.col("p.delta").alias("delta"),
-                     F.col("p.reason").alias("reason"))
+    ev = events_of_type(outbox, BALANCE_CHANGE).where("valid")
+    v = F.col("v")
+    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
+                     field(v, "$.delta", "decimal(19,5)").alias("delta"), field(v, "$.reason", "string").alias("reason"))

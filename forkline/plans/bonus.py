@@ -75,8 +75,8 @@ def duplicate_outbox_deliveries(outbox: DataFrame) -> DataFrame:
     ev = outbox.where(F.col("event_type") == payloads.BONUS_TRANSACTION).select("id", "event_value")
     g = ev.groupBy("event_value").agg(F.count(F.lit(1)).alias("deliveries"), F.min("id").alias("first_id"),
                                       F.array_sort(F.collect_list("id")).alias("ids")).where(F.col("deliveries") >= 2)
-    p = payloads.parse_json(F.col("event_value"), schemas.BONUS_TRANSACTION)
-    return g.select("first_id", F.when(payloads.is_valid(p), p.getField("order_id")).alias("order_id"),
+    v = payloads.parse(F.col("event_value"))
+    return g.select("first_id", F.when(payloads.is_object(v), payloads.field(v, "$.order_id", "string")).alias("order_id"),
                     "deliveries", "ids")
 
 

@@ -8,20 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from forkline import schemas
 from forkline.functions import payloads
 from forkline.operators.latest import distinct_versions
 from forkline.sources import Sources
 
-# Syntax check only: string fields take any JSON value, so a payload is rejected for its syntax,
-# never for the type of a field.
-_ANY_OBJECT = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("product_payments", T.StringType()),
-    T.StructField(schemas.CORRUPT, T.StringType()),
-])
-
 ORDER_STATUSES = ["OPEN", "CLOSED", "CANCELLED"]
 
 
@@ -30,15 +21,16 @@ def _problems(*labelled) -> F.Column:
 
 
 def outbox_problems(outbox: DataFrame) -> DataFrame:
-    p = payloads.parse_json(F.col("event_value"), _ANY_OBJECT)
-    e = outbox.select("id", "event_type", p.alias("p")).withColumn("valid", payloads.is_valid(F.col("p")))
-    lines = payloads.payment_lines(F.col("p.product_payments"))
+    e = outbox.select("id", "event_type", payloads.parse(F.col("event_value")).alias("v")).withColumn(
+        "valid", payloads.is_object(F.col("v")))
+    lines = payloads.payment_lines(F.col("v"))
+    order_id = payloads.field(F.col("v"), "$.order_id", "string")
     amount_missing = F.exists(lines, lambda l: l.isNull() | l["quantity"].isNull() | l["price"].isNull()
                               | l["product_cost"].isNull() | l["bonus_payment"].isNull() | l["bonus_grant"].isNull())
     bonus = F.col("valid") & (F.col("event_type") == payloads.BONUS_TRANSACTION)
     problems = _problems(
         ("invalid_json", ~F.col("valid")),
-        ("missing_order_id", bonus & (F.col("p.order_id").isNull() | (F.col("p.order_id") == ""))),
+        ("missing_order_id", bonus & (order_id.isNull() | (order_id == ""))),
         ("no_payment_lines", bonus & (lines.isNull() | (F.size(lines) == 0))),
         ("missing_amount", bonus & F.coalesce(amount_missing, F.lit(False))),
     )
@@ -47,8 +39,7 @@ def outbox_problems(outbox: DataFrame) -> DataFrame:
 
 def quarantine(outbox: DataFrame) -> DataFrame:
     """Events whose payload is not a well-formed JSON object, kept whole for later inspection."""
-    p = payloads.parse_json(F.col("event_value"), _ANY_OBJECT)
-    return outbox.where(~payloads.is_valid(p))
+    return outbox.where(~payloads.is_object(payloads.parse(F.col("event_value"))))
 
 
 def order_document_problems(order_docs: DataFrame, restaurant_docs: DataFrame, user_docs: DataFrame) -> DataFrame:

@@ -67,31 +67,6 @@ SOURCES = {
 
 ENVELOPE = T.StructType([_f("object_id", T.StringType()), _f("object_value", T.StringType()), _f("update_ts", TS)])
 
-CORRUPT = "_corrupt_record"
-
-PAYMENT_LINE = T.StructType([
-    _f("product_id", T.StringType()), _f("product_name", T.StringType()),
-    _f("price", MONEY), _f("quantity", MONEY), _f("product_cost", MONEY),
-    _f("bonus_payment", MONEY), _f("bonus_grant", MONEY),
-])
-
-# Outer parse of a bonus transaction: product_payments stays raw JSON text so that a payload whose
-# array is malformed in type still counts as valid JSON.
-BONUS_TRANSACTION = T.StructType([
-    _f("user_id", T.LongType()), _f("order_id", T.StringType()), _f("order_date", T.StringType()),
-    _f("product_payments", T.StringType()), _f(CORRUPT, T.StringType()),
-])
-PAYMENT_LINES = T.ArrayType(PAYMENT_LINE)
-
-USER_RANK = T.StructType([
-    _f("user_id", T.LongType()), _f("rank_id", T.LongType()), _f("reached_at", T.StringType()),
-    _f(CORRUPT, T.StringType()),
-])
-
-BALANCE_CHANGE = T.StructType([
-    _f("user_id", T.LongType()), _f("delta", MONEY), _f("reason", T.StringType()), _f(CORRUPT, T.StringType()),
-])
-
 REPORT_MEASURES = [
     "orders_count", "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum",
     "order_processing_fee", "restaurant_reward_sum",

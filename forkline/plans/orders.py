@@ -36,8 +36,12 @@ def daily_active_users(order_docs: DataFrame) -> DataFrame:
     return o.groupBy(F.to_date("date").alias("order_date")).agg(F.count_distinct("user.id").alias("active_users"))
 
 
-def approx_daily_distinct_users(order_docs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per day; rsd 0.01 keeps estimates well inside a 5% bound."""
+def approx_daily_distinct_users(order_docs: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate per day, merged from per-task sketches.
+
+    rsd 0.005 gives 2^16 registers (about 48 KB per day group): small daily counts are then
+    practically exact, and large ones carry about 0.5% standard error, far inside a 5% bound.
+    """
     o = _latest(order_docs, "date", "user").where(F.col("user.id").isNotNull())
     return o.groupBy(F.to_date("date").alias("order_date")).agg(
         F.approx_count_distinct("user.id", rsd).cast("double").alias("approx_users"))

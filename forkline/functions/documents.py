@@ -26,12 +26,12 @@ def document_date(c: Column) -> Column:
 
 
 def unwrap_object_id(c: Column) -> Column:
-    return c.getField("$oid")
+    return F.when(c.isNotNull(), c.getField("$oid"))
 
 
 def unwrap_date(c: Column) -> Column:
     """Read a {"$date": text} value back as timestamp_ntz."""
-    return F.to_timestamp_ntz(c.getField("$date"), F.lit(schemas.TS_TEXT_FORMAT))
+    return F.when(c.isNotNull(), F.to_timestamp_ntz(c.getField("$date"), F.lit(schemas.TS_TEXT_FORMAT)))
 
 
 def restaurant_json(df: DataFrame) -> Column:
@@ -77,3 +77,48 @@ def to_envelope(docs: DataFrame, collection: str) -> DataFrame:
     """Turn typed documents into staging envelopes (object_id, object_value, update_ts)."""
     return docs.select(F.col("_id").alias("object_id"), ENCODERS[collection](docs).alias("object_value"),
                        F.col("update_ts"))
+
+
+# Shapes of the staged JSON, with ids and dates still wrapped.
+_OID = "struct<`$oid`: string>"
+_DATE = "struct<`$date`: string>"
+STAGED_SHAPES = {
+    "users": f"struct<_id: {_OID}, update_ts: {_DATE}, name: string, login: string>",
+    "restaurants": (f"struct<_id: {_OID}, update_ts: {_DATE}, name: string, menu: array<struct<_id: {_OID}, "
+                    "name: string, price: decimal(19,5), category: string>>>"),
+    "orders": (f"struct<_id: {_OID}, update_ts: {_DATE}, date: {_DATE}, restaurant: struct<id: {_OID}>, "
+               f"user: struct<id: {_OID}>, final_status: string, order_items: array<struct<id: {_OID}, name: string, "
+               f"price: decimal(19,5), quantity: int>>, statuses: array<struct<status: string, dttm: {_DATE}>>, "
+               "cost: decimal(19,5), payment: decimal(19,5), bonus_payment: decimal(19,5), bonus_grant: decimal(19,5)>"),
+}
+
+
+def from_envelope(envelopes: DataFrame, collection: str) -> DataFrame:
+    """Read staged JSON back into typed documents, unwrapping $oid and $date.
+
+    Parsing goes through VARIANT, so amounts come back as the exact decimals that were written.
+    """
+    d = F.try_variant_get(F.try_parse_json(F.col("object_value")), "$", STAGED_SHAPES[collection]).alias("d")
+    e = envelopes.select(d)
+    base = [unwrap_object_id(F.col("d._id")).alias("_id"), unwrap_date(F.col("d.update_ts")).alias("update_ts")]
+    if collection == "users":
+        return e.select(*base, F.col("d.name").alias("name"), F.col("d.login").alias("login"))
+    if collection == "restaurants":
+        menu = F.transform("d.menu", lambda m: F.when(m.isNotNull(), F.struct(
+            unwrap_object_id(m["_id"]).alias("_id"), m["name"].alias("name"), m["price"].alias("price"),
+            m["category"].alias("category"))))
+        return e.select(*base, F.col("d.name").alias("name"), menu.alias("menu"))
+
+    def ref(name):
+        return F.when(F.col(f"d.{name}").isNotNull(), F.struct(unwrap_object_id(F.col(f"d.{name}.id")).alias("id")))
+
+    items = F.transform("d.order_items", lambda i: F.when(i.isNotNull(), F.struct(
+        unwrap_object_id(i["id"]).alias("id"), i["name"].alias("name"), i["price"].alias("price"),
+        i["quantity"].alias("quantity"))))
+    statuses = F.transform("d.statuses", lambda s: F.when(s.isNotNull(), F.struct(
+        s["status"].alias("status"), unwrap_date(s["dttm"]).alias("dttm"))))
+    return e.select(*base, unwrap_date(F.col("d.date")).alias("date"), ref("restaurant").alias("restaurant"),
+                    ref("user").alias("user"), F.col("d.final_status").alias("final_status"),
+                    items.alias("order_items"), statuses.alias("statuses"), F.col("d.cost").alias("cost"),
+                    F.col("d.payment").alias("payment"), F.col("d.bonus_payment").alias("bonus_payment"),
+                    F.col("d.bonus_grant").alias("bonus_grant"))

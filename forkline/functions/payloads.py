@@ -19,6 +19,12 @@ BALANCE_CHANGE = "user_balance_change"
 PAYMENT_LINES = ("array<struct<product_id: string, product_name: string, price: decimal(19,5), "
                  "quantity: decimal(19,5), product_cost: decimal(19,5), bonus_payment: decimal(19,5), "
                  "bonus_grant: decimal(19,5)>>")
+# Typed shapes of the three payloads. Reading the whole payload with one variant_get parses each
+# event once; the result is NULL exactly when the text is not a JSON object.
+BONUS_PAYLOAD = f"struct<user_id: bigint, order_id: string, product_payments: {PAYMENT_LINES}>"
+RANK_PAYLOAD = "struct<user_id: bigint, rank_id: bigint>"
+BALANCE_PAYLOAD = "struct<user_id: bigint, delta: decimal(19,5), reason: string>"
+PAYLOADS = {BONUS_TRANSACTION: BONUS_PAYLOAD, USER_RANK: RANK_PAYLOAD, BALANCE_CHANGE: BALANCE_PAYLOAD}
 
 
 def parse(c: Column) -> Column:
@@ -34,52 +40,58 @@ def field(v: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
+def typed(c: Column, shape: str) -> Column:
+    """The payload text read into `shape`; NULL for malformed text or a non-object value."""
+    return F.try_variant_get(parse(c), "$", shape)
+
+
 def payment_lines(v: Column) -> Column:
-    """product_payments as typed lines; NULL when absent, null or not an array of objects."""
+    """product_payments of a parsed payload as typed lines; NULL when absent, null or not an array."""
     return field(v, "$.product_payments", PAYMENT_LINES)
 
 
-def events_of_type(outbox: DataFrame, event_type: str) -> DataFrame:
-    """Events of one type with the parsed payload in `v` and a `valid` flag."""
+def payloads_of_type(outbox: DataFrame, event_type: str) -> DataFrame:
+    """Events of one type with the typed payload in `p` (NULL when invalid)."""
     return (outbox.where(F.col("event_type") == F.lit(event_type))
-            .select("id", "event_ts", "event_type", "event_value", parse(F.col("event_value")).alias("v"))
-            .withColumn("valid", is_object(F.col("v"))))
+            .select("id", "event_ts", typed(F.col("event_value"), PAYLOADS[event_type]).alias("p")))
 
 
 def bonus_transactions(outbox: DataFrame) -> DataFrame:
     """Valid bonus transaction events: id, event_ts, user_id, order_id and typed `lines`."""
-    ev = events_of_type(outbox, BONUS_TRANSACTION).where("valid")
-    v = F.col("v")
-    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
-                     field(v, "$.order_id", "string").alias("order_id"), payment_lines(v).alias("lines"))
+    ev = payloads_of_type(outbox, BONUS_TRANSACTION).where(F.col("p").isNotNull())
+    return ev.select("id", "event_ts", F.col("p.user_id").alias("user_id"), F.col("p.order_id").alias("order_id"),
+                     F.col("p.product_payments").alias("lines"))
 
 
 def bonus_lines(outbox: DataFrame) -> DataFrame:
     """One row per payment line of each valid bonus transaction; empty or absent arrays give none.
 
-    A single posexplode generates all line fields together, so n elements give n rows.
+    A single posexplode generates all line fields together, so n elements give n rows. An invalid
+    payload has no lines, so no separate validity filter is needed. The event's own fields travel
+    inside the generated element, so filters that later joins infer on them (such as a non-null
+    order id) stay above the generator instead of being pushed down with a second parse.
     """
-    tx = bonus_transactions(outbox)
-    return (tx.select("id", "event_ts", "user_id", "order_id", F.posexplode("lines").alias("pos", "line"))
+    tx = payloads_of_type(outbox, BONUS_TRANSACTION)
+    p = F.col("p")
+    elements = F.transform(p["product_payments"], lambda l: F.struct(
+        p["user_id"].alias("user_id"), p["order_id"].alias("order_id"), l.alias("line")))
+    return (tx.select("id", "event_ts", F.posexplode(elements).alias("pos", "e"))
             .select(
                 F.col("id").alias("event_id"), (F.col("pos") + 1).cast("int").alias("line_no"), "event_ts",
-                "user_id", "order_id",
-                F.col("line.product_id").alias("product_id"), F.col("line.product_name").alias("product_name"),
-                F.col("line.quantity").alias("quantity"), F.col("line.price").alias("price"),
-                F.col("line.product_cost").alias("product_cost"), F.col("line.bonus_payment").alias("bonus_payment"),
-                F.col("line.bonus_grant").alias("bonus_grant"),
+                F.col("e.user_id").alias("user_id"), F.col("e.order_id").alias("order_id"),
+                F.col("e.line.product_id").alias("product_id"), F.col("e.line.product_name").alias("product_name"),
+                F.col("e.line.quantity").alias("quantity"), F.col("e.line.price").alias("price"),
+                F.col("e.line.product_cost").alias("product_cost"),
+                F.col("e.line.bonus_payment").alias("bonus_payment"), F.col("e.line.bonus_grant").alias("bonus_grant"),
             ))
 
 
 def rank_events(outbox: DataFrame) -> DataFrame:
-    ev = events_of_type(outbox, USER_RANK).where("valid")
-    v = F.col("v")
-    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
-                     field(v, "$.rank_id", "bigint").alias("rank_id"))
+    ev = payloads_of_type(outbox, USER_RANK).where(F.col("p").isNotNull())
+    return ev.select("id", "event_ts", F.col("p.user_id").alias("user_id"), F.col("p.rank_id").alias("rank_id"))
 
 
 def balance_changes(outbox: DataFrame) -> DataFrame:
-    ev = events_of_type(outbox, BALANCE_CHANGE).where("valid")
-    v = F.col("v")
-    return ev.select("id", "event_ts", field(v, "$.user_id", "bigint").alias("user_id"),
-                     field(v, "$.delta", "decimal(19,5)").alias("delta"), field(v, "$.reason", "string").alias("reason"))
+    ev = payloads_of_type(outbox, BALANCE_CHANGE).where(F.col("p").isNotNull())
+    return ev.select("id", "event_ts", F.col("p.user_id").alias("user_id"), F.col("p.delta").alias("delta"),
+                     F.col("p.reason").alias("reason"))

@@ -70,9 +70,15 @@ def rank_distribution(outbox: DataFrame, ranks: DataFrame) -> DataFrame:
 def duplicate_outbox_deliveries(outbox: DataFrame) -> DataFrame:
     """Bonus payloads delivered under several ids, grouped by their exact text.
 
-    The payload is parsed after grouping, once per duplicated text rather than once per row.
+    A first aggregation on a 64-bit hash of the text (eight bytes per row through the shuffle)
+    finds the candidate repeats; only those payloads are shuffled by their full text, and the
+    exact grouping on the text removes any hash collision. The payload is parsed after grouping,
+    once per repeated text.
     """
-    ev = outbox.where(F.col("event_type") == payloads.BONUS_TRANSACTION).select("id", "event_value")
+    ev = outbox.where(F.col("event_type") == payloads.BONUS_TRANSACTION).select(
+        "id", "event_value", F.xxhash64("event_value").alias("_h"))
+    repeated = ev.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    ev = ev.join(repeated, "_h", "left_semi")
     g = ev.groupBy("event_value").agg(F.count(F.lit(1)).alias("deliveries"), F.min("id").alias("first_id"),
                                       F.array_sort(F.collect_list("id")).alias("ids")).where(F.col("deliveries") >= 2)
     v = payloads.parse(F.col("event_value"))

@@ -21,10 +21,11 @@ def _problems(*labelled) -> F.Column:
 
 
 def outbox_problems(outbox: DataFrame) -> DataFrame:
-    e = outbox.select("id", "event_type", payloads.parse(F.col("event_value")).alias("v")).withColumn(
-        "valid", payloads.is_object(F.col("v")))
-    lines = payloads.payment_lines(F.col("v"))
-    order_id = payloads.field(F.col("v"), "$.order_id", "string")
+    shape = "struct<order_id: string, product_payments: " + payloads.PAYMENT_LINES + ">"
+    e = outbox.select("id", "event_type", payloads.typed(F.col("event_value"), shape).alias("p")).withColumn(
+        "valid", F.col("p").isNotNull())
+    lines = F.col("p.product_payments")
+    order_id = F.col("p.order_id")
     amount_missing = F.exists(lines, lambda l: l.isNull() | l["quantity"].isNull() | l["price"].isNull()
                               | l["product_cost"].isNull() | l["bonus_payment"].isNull() | l["bonus_grant"].isNull())
     bonus = F.col("valid") & (F.col("event_type") == payloads.BONUS_TRANSACTION)
@@ -39,7 +40,7 @@ def outbox_problems(outbox: DataFrame) -> DataFrame:
 
 def quarantine(outbox: DataFrame) -> DataFrame:
     """Events whose payload is not a well-formed JSON object, kept whole for later inspection."""
-    return outbox.where(~payloads.is_object(payloads.parse(F.col("event_value"))))
+    return outbox.where(payloads.typed(F.col("event_value"), "struct<>").isNull())
 
 
 def order_document_problems(order_docs: DataFrame, restaurant_docs: DataFrame, user_docs: DataFrame) -> DataFrame:

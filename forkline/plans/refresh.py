@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from forkline import schemas
 from forkline.functions import money
 from forkline.operators.incremental import changes_after, last_position
+from forkline.operators.keys import surrogate_key, version_key
 from forkline.operators.latest import distinct_versions, latest_per_key
 from forkline.operators.merge import upsert, upsert_columns
 from forkline.operators.versions import close_versions
@@ -49,10 +50,11 @@ GEN = ("load_gen", LONG)
 
 WAREHOUSE_TABLES = {
     **STAGING_TABLES,
-    "dim_users": ("snapshot", _schema(("user_id", STR), ("user_name", STR), ("user_login", STR), ("update_ts", TS), GEN)),
-    "dim_restaurants": ("snapshot", _schema(("restaurant_id", STR), ("restaurant_name", STR), ("active_from", TS),
-                                            ("active_to", TS), GEN)),
-    "dim_products": ("snapshot", _schema(("restaurant_id", STR), ("product_id", STR), ("product_name", STR),
+    "dim_users": ("snapshot", _schema(("id", STR), ("user_id", STR), ("user_name", STR), ("user_login", STR),
+                                      ("update_ts", TS), GEN)),
+    "dim_restaurants": ("snapshot", _schema(("id", STR), ("restaurant_id", STR), ("restaurant_name", STR),
+                                            ("active_from", TS), ("active_to", TS), GEN)),
+    "dim_products": ("snapshot", _schema(("id", STR), ("restaurant_id", STR), ("product_id", STR), ("product_name", STR),
                                          ("product_price", schemas.MONEY), ("category", STR), ("active_from", TS),
                                          ("active_to", TS), GEN)),
     "dim_timestamps": ("append", _schema(("ts", TS), ("year", T.IntegerType()), ("month", T.IntegerType()),
@@ -160,8 +162,9 @@ def load_users(wh: Warehouse, batch: Batch) -> bool:
         return False
     pos = _advance(cur, pos)
     latest = latest_per_key(rows.select("_id", "update_ts", "name", "login"), ["_id"], "update_ts")
-    new = latest.select(F.col("_id").alias("user_id"), F.col("name").alias("user_name"),
-                        F.col("login").alias("user_login"), "update_ts", F.lit(wh.stamp()).alias("load_gen"))
+    new = latest.select(surrogate_key(F.col("_id")).alias("id"), F.col("_id").alias("user_id"),
+                        F.col("name").alias("user_name"), F.col("login").alias("user_login"), "update_ts",
+                        F.lit(wh.stamp()).alias("load_gen"))
     merged = upsert(wh.read("dim_users"), new, ["user_id"], order_by="update_ts")
     g = wh.write("dim_users", merged)
     wh.commit("dds", "users", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_users": g})
@@ -183,10 +186,13 @@ def load_restaurants(wh: Warehouse, batch: Batch) -> bool:
     touched = new.select("restaurant_id").distinct()
     current = wh.read("dim_restaurants")
     untouched = current.join(touched, "restaurant_id", "left_anti")
-    old = current.join(touched, "restaurant_id", "left_semi").select("restaurant_id", "restaurant_name", "active_from")
+    old = current.join(touched, "restaurant_id", "left_semi").select("restaurant_id", "restaurant_name",
+                                                                      "active_from")
     versions = distinct_versions(old.unionByName(new), ["restaurant_id", "active_from"])
-    closed = close_versions(versions, "restaurant_id", "active_from").withColumn("load_gen", F.lit(wh.stamp()))
-    g = wh.write("dim_restaurants", untouched.unionByName(closed))
+    closed = (close_versions(versions, "restaurant_id", "active_from")
+              .withColumn("id", version_key(F.col("restaurant_id"), F.col("active_from")))
+              .withColumn("load_gen", F.lit(wh.stamp())))
+    g = wh.write("dim_restaurants", untouched.unionByName(closed.select(*untouched.columns)))
     wh.commit("dds", "restaurants", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_restaurants": g})
     return True
 
@@ -208,10 +214,13 @@ def load_products(wh: Warehouse, batch: Batch) -> bool:
     touched = versions.select("restaurant_id").distinct()
     current = wh.read("dim_products")
     untouched = current.join(touched, "restaurant_id", "left_anti")
-    old = current.join(touched, "restaurant_id", "left_semi").drop("active_to", "load_gen")
+    old = current.join(touched, "restaurant_id", "left_semi").drop("id", "active_to", "load_gen")
     items = distinct_versions(old.unionByName(new), ["restaurant_id", "product_id", "active_from"])
     bounds = wh.read("dim_restaurants").select("restaurant_id", "active_from", "active_to")
-    reclosed = items.join(bounds, ["restaurant_id", "active_from"]).withColumn("load_gen", F.lit(wh.stamp()))
+    reclosed = (items.join(bounds, ["restaurant_id", "active_from"])
+                .withColumn("id", surrogate_key(F.col("product_id"), version_key(F.col("restaurant_id"),
+                                                                                  F.col("active_from"))))
+                .withColumn("load_gen", F.lit(wh.stamp())))
     g = wh.write("dim_products", untouched.unionByName(reclosed.select(*untouched.columns)))
     wh.commit("dds", "products", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_products": g})
     return True
@@ -369,9 +378,9 @@ def report(wh: Warehouse) -> DataFrame:
 
 
 def table(wh: Warehouse, name: str) -> DataFrame:
-    """A stored table without its bookkeeping columns."""
+    """A stored table in its published shape: without surrogate ids and bookkeeping columns."""
     df = wh.read(name)
-    return df.drop(*[c for c in ("load_gen", "update_ts") if c in df.columns and name != "order_state"])
+    return df.drop(*[c for c in ("id", "load_gen", "update_ts") if c in df.columns and name != "order_state"])
 
 
 # ---------------------------------------------------------------- jobs over a source folder

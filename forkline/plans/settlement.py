@@ -44,16 +44,22 @@ class StarSchema:
 
     @cached_property
     def orders(self) -> DataFrame:
-        base = star.order_base(star.latest_orders(self.sources.order_docs))
+        base = star.latest_order_heads(self.sources.order_docs)
         return star.resolve_orders(base, self.restaurants)
 
     @cached_property
     def lines(self) -> DataFrame:
+        """Settlement lines with their product version resolved."""
         return star.settlement_lines(self.facts, self.orders)
 
+    @cached_property
+    def plain_lines(self) -> DataFrame:
+        """Settlement lines without the product-version lookup, for reports that do not need it."""
+        return star.settlement_lines(star.fact_lines(self.sources.outbox), self.orders)
+
     @cached_property
     def report(self) -> DataFrame:
-        return star.name_report(star.aggregate_settlement(self.lines), self.restaurants)
+        return star.name_report(star.aggregate_settlement(self.plain_lines), self.restaurants)
 
 
 def _star(spark, source_dir) -> StarSchema:
@@ -91,9 +97,9 @@ def daily_order_counts(orders: DataFrame, facts: DataFrame) -> DataFrame:
         "order_key", "restaurant_id", F.to_date("order_ts").alias("order_date"))
     with_lines = facts.select("order_key").where(F.col("order_key").isNotNull()).distinct().withColumn("_has", F.lit(1))
     c = closed.join(with_lines, "order_key", "left")
+    # order_key is unique in the order dimension, so plain counts are distinct counts.
     return c.groupBy("restaurant_id", "order_date").agg(
-        F.count_distinct("order_key").alias("closed_orders"),
-        F.count_distinct(F.when(F.col("_has").isNotNull(), F.col("order_key"))).alias("orders_with_lines"))
+        F.count(F.lit(1)).alias("closed_orders"), F.count(F.col("_has")).alias("orders_with_lines"))
 
 
 def top_products_per_restaurant(lines: DataFrame, top: int = 5) -> DataFrame:
@@ -170,7 +176,7 @@ def daily_order_counts_job(spark, source_dir):
 
 
 def top_products_per_restaurant_job(spark, source_dir):
-    return top_products_per_restaurant(_star(spark, source_dir).lines)
+    return top_products_per_restaurant(_star(spark, source_dir).plain_lines)
 
 
 def sales_by_menu_category_job(spark, source_dir):
@@ -179,11 +185,11 @@ def sales_by_menu_category_job(spark, source_dir):
 
 
 def approx_line_price_quantiles_job(spark, source_dir):
-    return approx_line_price_quantiles(_star(spark, source_dir).lines)
+    return approx_line_price_quantiles(_star(spark, source_dir).plain_lines)
 
 
 def approx_top_products_job(spark, source_dir):
-    return approx_top_products(_star(spark, source_dir).lines)
+    return approx_top_products(_star(spark, source_dir).plain_lines)
 
 
 def menu_price_mismatches_job(spark, source_dir):

@@ -89,10 +89,22 @@ def dim_timestamps(order_docs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- orders
 
 def latest_orders(order_docs: DataFrame) -> DataFrame:
-    """The newest version of every order."""
+    """The newest version of every order (all columns given; select the needed ones first)."""
     return latest_per_key(order_docs, ["_id"], "update_ts")
 
 
+ORDER_HEAD = ["_id", "update_ts", "date", "final_status", "restaurant", "user"]
+
+
+def latest_order_heads(order_docs: DataFrame) -> DataFrame:
+    """Newest version of every order, reading only the fields the order dimension uses.
+
+    The latest row is the maximum of a struct, which hides unused fields from column pruning, so
+    the projection comes before the aggregation.
+    """
+    return order_base(latest_orders(order_docs.select(*ORDER_HEAD)))
+
+
 def order_base(latest: DataFrame) -> DataFrame:
     return latest.select(
         F.col("_id").alias("order_key"), F.col("final_status").alias("order_status"),
@@ -123,7 +135,7 @@ DIM_ORDER_COLUMNS = ["order_key", "order_status", "order_ts", "restaurant_id", "
 
 def dim_orders(order_docs: DataFrame, restaurant_docs: DataFrame, user_docs: DataFrame) -> DataFrame:
     """Latest status per order with its restaurant version at order time and its user."""
-    base = order_base(latest_orders(order_docs))
+    base = latest_order_heads(order_docs)
     return resolve_orders(base, dim_restaurants(restaurant_docs), user_docs).select(*DIM_ORDER_COLUMNS)
 
 
@@ -142,7 +154,7 @@ def unmatched_of(base: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def unmatched_orders(order_docs: DataFrame, restaurant_docs: DataFrame) -> DataFrame:
-    return unmatched_of(order_base(latest_orders(order_docs)), dim_restaurants(restaurant_docs))
+    return unmatched_of(latest_order_heads(order_docs), dim_restaurants(restaurant_docs))
 
 
 # ---------------------------------------------------------------- facts
@@ -215,12 +227,13 @@ def settlement_of(facts: DataFrame, orders: DataFrame, restaurants: DataFrame,
 
 def settlement_report(outbox: DataFrame, order_docs: DataFrame, restaurant_docs: DataFrame,
                       rate: Decimal = money.DEFAULT_FEE_RATE) -> DataFrame:
-    """Daily settlement per restaurant version over the whole feeds."""
-    versions = restaurant_versions(restaurant_docs)
-    restaurants = dim_restaurants_of(versions)
-    products = products_of_versions(versions)
-    facts = resolve_products(fact_lines(outbox), products)
-    base = order_base(latest_orders(order_docs))
+    """Daily settlement per restaurant version over the whole feeds.
+
+    The report needs no product version, so its lines skip that lookup.
+    """
+    restaurants = dim_restaurants(restaurant_docs)
+    facts = fact_lines(outbox)
+    base = latest_order_heads(order_docs)
     orders = resolve_orders(base, restaurants)
     return settlement_of(facts, orders, restaurants, rate)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,19 @@ def build_session(master: str | None = None, app_name: str = "forkline", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir; all durable scratch state lives under it."""
+    """The shared folder named by spark.checkpoint.dir; all durable scratch state lives under it.
+
+    A local-mode session without the setting (a single machine, as in tests) gets a fresh
+    temporary folder; on a cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="forkline-")
     root = root.rstrip("/")
     spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -34,17 +34,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir; all durable scratch state lives under it.
 
     A local-mode session without the setting (a single machine, as in tests) gets a fresh
-    temporary folder; on a cluster the setting is required.
+    temporary folder, chosen once per context; on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="forkline-")
-    root = root.rstrip("/")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forkline-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:

@@ -20,9 +20,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_documents_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read exported documents in JSON lines form; malformed lines raise instead of turning NULL."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+def read_documents_json(spark: SparkSession, path: str, schema: T.StructType,
+                        timestamp_format: str = schemas.TS_TEXT_FORMAT) -> DataFrame:
+    """Read exported documents in JSON lines form; malformed lines raise instead of turning NULL.
+
+    Times are expected with microseconds (`yyyy-MM-dd HH:mm:ss.SSSSSS` by default).
+    """
+    return (spark.read.schema(schema).option("mode", "FAILFAST").option("timestampNTZFormat", timestamp_format)
+            .json(path))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str], partition_column: str | None = None,

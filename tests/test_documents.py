@@ -34,7 +34,7 @@ def test_staged_versions_are_the_newest(spark, data_root):
 def test_json_document_exports_read_with_declared_schema(spark, data_root, tmp_path):
     docs = Sources(spark, f"{data_root}/sf0.001").user_docs
     path = str(tmp_path / "users-json")
-    docs.write.json(path)
+    docs.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)
     back = read_documents_json(spark, path, schemas.USER_DOCS)
     assert rows(back) == rows(docs)
     broken = tmp_path / "broken"

@@ -101,3 +101,33 @@ def settlement_report_compat(outbox: DataFrame, order_docs: DataFrame, restauran
 def settlement_report_compat_job(spark, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return settlement_report_compat(s.outbox, s.order_docs, s.restaurant_docs)
+
+
+def settlement_compat_differences(outbox: DataFrame, order_docs: DataFrame, restaurant_docs: DataFrame,
+                                  rate: Decimal = money.DEFAULT_FEE_RATE) -> DataFrame:
+    """Per restaurant and day, the corrected settlement next to the one the original chain writes.
+
+    Both reports are summed over restaurant versions first (their version bounds differ by design),
+    then joined on (restaurant_id, settlement_date); a side without a row counts as zero. Rows where
+    both totals agree are left out, so the output lists exactly the days that move money.
+    """
+    def per_day(report: DataFrame, prefix: str) -> DataFrame:
+        return report.groupBy("restaurant_id", "settlement_date").agg(
+            money.exact_sum(F.col("orders_total_sum")).alias(f"{prefix}_total"),
+            money.exact_sum(F.col("order_processing_fee")).alias(f"{prefix}_fee"),
+            money.exact_sum(F.col("restaurant_reward_sum")).alias(f"{prefix}_reward"))
+
+    new = per_day(star.settlement_report(outbox, order_docs, restaurant_docs, rate), "corrected")
+    old = per_day(settlement_report_compat(outbox, order_docs, restaurant_docs, rate), "original")
+    j = new.join(old, ["restaurant_id", "settlement_date"], "full_outer")
+    zero = F.lit(0).cast("decimal(38,5)")
+    cols = [F.coalesce(F.col(c), zero).alias(c) for c in
+            ("corrected_total", "original_total", "corrected_fee", "original_fee", "corrected_reward", "original_reward")]
+    out = j.select("restaurant_id", "settlement_date", *cols)
+    out = out.withColumn("total_difference", (F.col("corrected_total") - F.col("original_total")).cast("decimal(38,5)"))
+    return out.where((F.col("total_difference") != 0) | (F.col("corrected_fee") != F.col("original_fee")))
+
+
+def settlement_compat_differences_job(spark, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return settlement_compat_differences(s.outbox, s.order_docs, s.restaurant_docs)

@@ -65,3 +65,19 @@ def test_total_equals_fee_plus_bonus_plus_reward(spark, data_root):
     bad = lines.where("total_sum <> fee + bonus_payment + reward").count()
     assert bad == 0
     assert rep.count() > 0
+
+
+def test_no_differences_when_no_quirk_applies(golden):
+    diff = compat.settlement_compat_differences(golden.outbox, golden.order_docs, golden.restaurant_docs)
+    assert diff.count() == 0
+
+
+def test_differences_show_a_day_moved_by_change_time(spark):
+    from tests.rows import oid as _oid
+    s = sources(spark, restaurants=[restaurant(R, "2022-05-01 00:00:00", "Alpha", [(SOUP, "Soup", "100.10", "soups")])],
+                orders=[order(_oid("d4", 9), "2022-05-03 00:30:00", "2022-05-02 23:30:00", R, U, "CLOSED")],
+                outbox=[bonus_event(9, "2022-05-02 23:40:00", _oid("d4", 9),
+                                    [line(SOUP, 1, "100.10", "100.10", "0", "5.01")])])
+    diff = {(r.settlement_date.isoformat(), r.total_difference)
+            for r in compat.settlement_compat_differences(s.outbox, s.order_docs, s.restaurant_docs).collect()}
+    assert diff == {("2022-05-02", Decimal("100.10")), ("2022-05-03", Decimal("-100.10"))}

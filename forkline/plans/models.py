@@ -71,14 +71,18 @@ def cancellation_features(order_docs: DataFrame) -> DataFrame:
 
 
 def cancellation_risk_model(order_docs: DataFrame) -> DataFrame:
-    """Fit on orders dated before 2023-01-01 and score the finished orders dated after."""
+    """Fit on orders dated before 2023-01-01 and score the finished orders dated after.
+
+    Features are standardised, so L-BFGS converges within a few dozen iterations (each one a
+    pass over the training rows); 25 give the same ranking as 100 on the sample tables.
+    """
     data = cancellation_features(order_docs).fillna(0.0, subset=FEATURES)
     train = data.where(F.col("date") < F.lit(TRAIN_BEFORE))
     test = data.where(F.col("date") >= F.lit(TRAIN_BEFORE))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=25),
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)

@@ -179,9 +179,10 @@ def start_settlement(wh: Warehouse, feed: str, stream: DataFrame, checkpoint: st
 
 
 def stream_settlement_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drain the four feeds as streams, dimensions first; any other order gives the same report."""
     root = new_workspace(spark, "stream-settlement")
     wh = rf.open_warehouse(spark, root)
-    for feed in ("outbox", "order_docs", "user_docs", "restaurant_docs"):
+    for feed in ("restaurant_docs", "user_docs", "order_docs", "outbox"):
         q = start_settlement(wh, feed, stream_source(spark, source_dir, feed), f"{root}/_checkpoint/{feed}",
                              available_now=True)
         q.awaitTermination()

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline import schemas
 from forkline.functions import calendar, payloads
 from forkline.operators.latest import latest_per_key
 from forkline.operators.prefix import prior_max

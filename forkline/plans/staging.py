@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from forkline import schemas
 from forkline.functions.documents import to_envelope
 from forkline.operators.incremental import changes_after, last_position
-from forkline.operators.latest import distinct_versions
 from forkline.operators.merge import upsert
 from forkline.session import new_workspace
 from forkline.sources import Sources

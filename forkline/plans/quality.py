@@ -79,12 +79,15 @@ def duplicate_document_rows(restaurant_docs: DataFrame, user_docs: DataFrame, or
 # ---------------------------------------------------------------- jobs over a source folder
 
 def validate_outbox_payloads_job(spark, source_dir, quarantine_path: str | None = None):
-    """Problems per event; invalid events are also written whole to a quarantine table."""
+    """Problems per event; invalid events are also written whole to a new quarantine table.
+
+    The quarantine path must not exist yet; an existing folder is never replaced.
+    """
     from forkline.session import new_workspace
 
     outbox = Sources(spark, source_dir).outbox
     path = quarantine_path or new_workspace(spark, "quarantine")
-    quarantine(outbox).write.mode("overwrite").parquet(path)
+    quarantine(outbox).write.mode("errorifexists").parquet(path)
     return outbox_problems(outbox)
 
 

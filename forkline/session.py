@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session time (date_trunc on timestamp_ntz returns a zoned
 # value), AQE for runtime join selection, partition coalescing and skewed-partition splitting.
+# The web UI stays off: batch jobs need no server.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

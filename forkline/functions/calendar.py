@@ -20,7 +20,16 @@ def month_start(c: Column) -> Column:
     return F.trunc(F.to_date(c), "month")
 
 
+def micros_between(later: Column, earlier: Column) -> Column:
+    """later - earlier in microseconds, on wall-clock values (no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", earlier, later)
+
+
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds of later - earlier, truncated toward zero."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
-    return (micros / F.lit(1_000_000)).cast("long")
+    return F.timestamp_diff("SECOND", earlier, later)
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, built from its text so no zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

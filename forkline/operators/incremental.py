@@ -19,7 +19,7 @@ CURSOR_START = dt.datetime(1980, 1, 1)
 
 
 def after_position(ts: Column, key: Column, last_ts: dt.datetime | None, last_key: str | None) -> Column:
-    c_ts = F.lit(last_ts or CURSOR_START).cast("timestamp_ntz")
+    c_ts = F.lit((last_ts or CURSOR_START).isoformat(sep=" ")).cast("timestamp_ntz")
     c_key = F.lit(last_key if last_key is not None else "")
     return (ts >= c_ts) & ((ts > c_ts) | (key > c_key))
 

@@ -90,7 +90,7 @@ def late_outbox_events(outbox: DataFrame, threshold_seconds: int = 3600, buckets
     spark = outbox.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = prior_max(outbox.select("id", "event_ts"), "id", "event_ts", "prior_max", n)
-    lag = (F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("event_ts").cast("timestamp")))
+    lag = calendar.micros_between(F.col("prior_max"), F.col("event_ts"))
     e = e.withColumn("_lag_us", lag).where(F.col("_lag_us") > F.lit(threshold_seconds * 1_000_000))
     return e.select("id", "event_ts", "prior_max", (F.col("_lag_us") / F.lit(1_000_000)).cast("long").alias("lag_seconds"))
 

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions import calendar
 from forkline.plans import star
 from forkline.plans.settlement import StarSchema
 from forkline.sources import Sources
@@ -36,11 +37,11 @@ def finished_orders(order_docs: DataFrame) -> DataFrame:
 
 def _rate_feature(orders: DataFrame, key: str, name: str, prior: float) -> DataFrame:
     """Smoothed cancellation rate of `key` over training orders, leaving each training order out."""
-    train = orders.where(F.col("date") < F.lit(TRAIN_BEFORE))
+    train = orders.where(F.col("date") < calendar.ntz_literal(TRAIN_BEFORE))
     stats = train.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("label").alias(f"_{name}_c"), F.count(F.lit(1)).alias(f"_{name}_n"))
     j = orders.join(stats, key, "left")
-    is_train = F.col("date") < F.lit(TRAIN_BEFORE)
+    is_train = F.col("date") < calendar.ntz_literal(TRAIN_BEFORE)
     c = F.coalesce(F.col(f"_{name}_c"), F.lit(0.0)) - F.when(is_train & F.col(key).isNotNull(), F.col("label")).otherwise(0.0)
     n = F.coalesce(F.col(f"_{name}_n"), F.lit(0)) - F.when(is_train & F.col(key).isNotNull(), 1).otherwise(0)
     rate = (c + F.lit(PRIOR_WEIGHT * prior)) / (n + F.lit(PRIOR_WEIGHT))
@@ -54,7 +55,7 @@ FEATURES = ["night", "hour_sin", "hour_cos", "weekday", "items", "log_cost", "bo
 def cancellation_features(order_docs: DataFrame) -> DataFrame:
     """Inputs of the model; only order contents and what earlier orders tell about restaurant and user."""
     o = finished_orders(order_docs)
-    prior = o.where(F.col("date") < F.lit(TRAIN_BEFORE)).agg(F.avg("label")).first()[0] or 0.0
+    prior = o.where(F.col("date") < calendar.ntz_literal(TRAIN_BEFORE)).agg(F.avg("label")).first()[0] or 0.0
     o = _rate_feature(o, "restaurant_id", "restaurant_rate", prior)
     o = _rate_feature(o, "user_id", "user_rate", prior)
     hour = F.hour("date").cast("double") + F.minute("date").cast("double") / 60.0
@@ -77,8 +78,8 @@ def cancellation_risk_model(order_docs: DataFrame) -> DataFrame:
     pass over the training rows); 25 give the same ranking as 100 on the sample tables.
     """
     data = cancellation_features(order_docs).fillna(0.0, subset=FEATURES)
-    train = data.where(F.col("date") < F.lit(TRAIN_BEFORE))
-    test = data.where(F.col("date") >= F.lit(TRAIN_BEFORE))
+    train = data.where(F.col("date") < calendar.ntz_literal(TRAIN_BEFORE))
+    test = data.where(F.col("date") >= calendar.ntz_literal(TRAIN_BEFORE))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

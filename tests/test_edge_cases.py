@@ -164,3 +164,16 @@ def test_outbox_cursor_is_numeric_and_empty_batches_write_nothing(spark):
     assert staging.stage_outbox(wh, spark.createDataFrame([ev(5)], schemas.OUTBOX))
     assert sorted(r.id for r in wh.read("stg_events").collect()) == [5, 9, 10]
     assert wh.cursor("stg", "outbox").last_id == 10
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from forkline.plans import orders
+    # 02:00-03:00 does not exist in New York on 2022-03-13; wall-clock differences must not care.
+    s = sources(spark, orders=[order(oid("d4", 1), "2022-03-13 01:30:00", "2022-03-13 01:30:00", A, U, "OPEN"),
+                               order(oid("d4", 1), "2022-03-13 03:30:00", "2022-03-13 01:30:00", A, U, "CLOSED")])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = orders.order_close_durations(s.order_docs).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.duration_seconds for r in rows] == [7200]

@@ -132,13 +132,6 @@ def _seen(cur: Cursor | None) -> int:
     return (cur.deps or {}).get("seen", 0) if cur else 0
 
 
-def _same(cols, left: str = "n", right: str = "o"):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
-
-
 def _keep_gen_if_same(new: DataFrame, old: DataFrame, keys, cols, stamp: int) -> DataFrame:
     """Stamp rows that differ from the stored row; unchanged rows keep their old load_gen."""
     o = old.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in cols], F.col("load_gen").alias("_o_gen"))
@@ -147,7 +140,8 @@ def _keep_gen_if_same(new: DataFrame, old: DataFrame, keys, cols, stamp: int) ->
     for c in cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
     gen = F.when(F.col("_o_gen").isNotNull() & same, F.col("_o_gen")).otherwise(F.lit(stamp))
-    return j.withColumn("load_gen", gen).select(*new.columns if "load_gen" in new.columns else [*new.columns, "load_gen"])
+    out = [c for c in new.columns if c != "load_gen"] + ["load_gen"]
+    return j.withColumn("load_gen", gen).select(*out)
 
 
 # ---------------------------------------------------------------- dimensions

@@ -247,8 +247,8 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     rows = changes_after(batch.order_docs, batch.cursor(wh, "dds", "orders"))
     pos = last_position(rows) if batch.has("order_docs") else None
     dims_changed = wh.changed_since("dim_restaurants", seen) or wh.changed_since("dim_users", seen)
-    if pos is None and not dims_changed:
-        return False
+    if pos is None and (not dims_changed or wh.gen("order_state") == 0):
+        return False  # nothing new, or no order loaded yet that a dimension change could move
     if pos is not None:
         pos = _advance(cur, pos)
     stamp = wh.stamp()

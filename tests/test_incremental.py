@@ -40,7 +40,9 @@ def sample(spark, data_root):
     return Sources(spark, f"{data_root}/sf0.001")
 
 
-def test_batches_in_change_order_equal_one_load(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_batches_in_change_order_equal_one_load(spark, data_root, scale):
+    sample = Sources(spark, f"{data_root}/{scale}")
     wh = rf.open_warehouse(spark, new_workspace(spark, "batches"))
     batch = rf.Batch.of(sample)
     cuts = ["1900-01-01", "2022-07-01", "2022-11-15", "2100-01-01"]

@@ -12,12 +12,12 @@ from forkline.sources.store import Warehouse
 from tests.rows import bonus_event, line, oid, order, restaurant, sources, ts
 
 A, B = oid("b2", 1), oid("b2", 2)
-P1, P2 = oid("c3", 1), oid("c3", 2)
+SOUP, TEA = oid("c3", 1), oid("c3", 2)
 U = oid("a1", 1)
 
 
 def _menu():
-    return [(P1, "Soup", "10.00", "soups"), (P2, "Tea", "1.00", "drinks")]
+    return [(SOUP, "Soup", "10.00", "soups"), (TEA, "Tea", "1.00", "drinks")]
 
 
 def test_versions_of_a_restaurant_close_each_other_not_other_restaurants(spark):
@@ -33,11 +33,11 @@ def test_midday_change_splits_report_rows_and_product_bounds(spark):
     s = sources(
         spark,
         restaurants=[restaurant(A, "2022-05-01 00:00:00", "A", _menu()),
-                     restaurant(A, "2022-05-02 12:00:00", "A", [(P1, "Soup", "11.00", "soups")])],
+                     restaurant(A, "2022-05-02 12:00:00", "A", [(SOUP, "Soup", "11.00", "soups")])],
         orders=[order(oid("d4", 1), "2022-05-02 10:00:00", "2022-05-02 10:00:00", A, U, "CLOSED"),
                 order(oid("d4", 2), "2022-05-02 14:00:00", "2022-05-02 14:00:00", A, U, "CLOSED")],
-        outbox=[bonus_event(1, "2022-05-02 10:00:00", oid("d4", 1), [line(P1, 1, "10.00", "10.00", "0", "0")]),
-                bonus_event(2, "2022-05-02 14:00:00", oid("d4", 2), [line(P1, 1, "11.00", "11.00", "0", "0")])])
+        outbox=[bonus_event(1, "2022-05-02 10:00:00", oid("d4", 1), [line(SOUP, 1, "10.00", "10.00", "0", "0")]),
+                bonus_event(2, "2022-05-02 14:00:00", oid("d4", 2), [line(SOUP, 1, "11.00", "11.00", "0", "0")])])
     products = star.dim_products(s.restaurant_docs).collect()
     first = [p for p in products if p.active_from == ts("2022-05-01 00:00:00")]
     assert {p.active_to for p in first} == {ts("2022-05-02 12:00:00")}
@@ -57,7 +57,7 @@ def test_late_change_settles_on_order_day_and_compat_on_change_day(spark):
     s = sources(
         spark, restaurants=[restaurant(A, "2022-05-01 00:00:00", "A", _menu())],
         orders=[order(oid("d4", 1), "2022-05-03 00:30:00", "2022-05-02 23:30:00", A, U, "CLOSED")],
-        outbox=[bonus_event(1, "2022-05-02 23:35:00", oid("d4", 1), [line(P1, 1, "10.00", "10.00", "0", "0")])])
+        outbox=[bonus_event(1, "2022-05-02 23:35:00", oid("d4", 1), [line(SOUP, 1, "10.00", "10.00", "0", "0")])])
     rep = star.settlement_report(s.outbox, s.order_docs, s.restaurant_docs).collect()
     assert [r.settlement_date for r in rep] == [dt.date(2022, 5, 2)]
     old = compat.settlement_report_compat(s.outbox, s.order_docs, s.restaurant_docs).collect()
@@ -69,8 +69,8 @@ def test_shared_order_time_is_one_time_row_and_counted_once(spark):
     s = sources(
         spark, restaurants=[restaurant(A, "2022-05-01 00:00:00", "A", _menu())],
         orders=[order(oid("d4", 1), t, t, A, U, "CLOSED"), order(oid("d4", 2), t, t, A, U, "CLOSED")],
-        outbox=[bonus_event(1, t, oid("d4", 1), [line(P1, 1, "10.00", "10.00", "0", "0")]),
-                bonus_event(2, t, oid("d4", 2), [line(P1, 1, "10.00", "10.00", "0", "0")])])
+        outbox=[bonus_event(1, t, oid("d4", 1), [line(SOUP, 1, "10.00", "10.00", "0", "0")]),
+                bonus_event(2, t, oid("d4", 2), [line(SOUP, 1, "10.00", "10.00", "0", "0")])])
     assert star.dim_timestamps(s.order_docs).count() == 1
     rep = star.settlement_report(s.outbox, s.order_docs, s.restaurant_docs).collect()
     assert [r.orders_count for r in rep] == [Decimal("2")]

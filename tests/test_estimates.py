@@ -62,8 +62,8 @@ def test_cancellation_scores_rank_held_out_orders(sample):
     assert auc >= 0.60
     assert scored.where("p_cancel < 0 OR p_cancel > 1").count() == 0
     again = models.cancellation_risk_model(sample.order_docs)
-    diff = scored.join(again.withColumnRenamed("p_cancel", "p2"), "order_key").where(
-        F.abs(F.col("p_cancel") - F.col("p2")) > 1e-12)
+    diff = scored.join(again.withColumnRenamed("p_cancel", "p_again"), "order_key").where(
+        F.abs(F.col("p_cancel") - F.col("p_again")) > 1e-12)
     assert diff.count() == 0
 
 

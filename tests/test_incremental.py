@@ -16,7 +16,7 @@ from forkline.sources.store import Interrupted
 from tests.rows import bonus_event, line, oid, order, restaurant, sources, ts
 
 A = oid("b2", 1)
-P1 = oid("c3", 1)
+SOUP = oid("c3", 1)
 U = oid("a1", 1)
 
 
@@ -75,12 +75,12 @@ def test_stop_before_a_cursor_write_then_rerun(spark, sample, stop):
 
 def _scenario(spark):
     return dict(
-        restaurants=[restaurant(A, "2022-05-01 00:00:00", "A", [(P1, "Soup", "10.00", "soups")])],
+        restaurants=[restaurant(A, "2022-05-01 00:00:00", "A", [(SOUP, "Soup", "10.00", "soups")])],
         users=[(U, ts("2022-01-01 00:00:00"), "u", "u")],
         orders=[order(oid("d4", 1), "2022-05-02 10:30:00", "2022-05-02 10:00:00", A, U, "CLOSED"),
                 order(oid("d4", 2), "2022-05-02 11:30:00", "2022-05-02 11:00:00", A, U, "CLOSED")],
-        outbox=[bonus_event(1, "2022-05-02 10:40:00", oid("d4", 1), [line(P1, 2, "10.00", "20.00", "1.00", "0.50")]),
-                bonus_event(2, "2022-05-02 11:40:00", oid("d4", 2), [line(P1, 1, "10.00", "10.00", "0", "0.20")])],
+        outbox=[bonus_event(1, "2022-05-02 10:40:00", oid("d4", 1), [line(SOUP, 2, "10.00", "20.00", "1.00", "0.50")]),
+                bonus_event(2, "2022-05-02 11:40:00", oid("d4", 2), [line(SOUP, 1, "10.00", "10.00", "0", "0.20")])],
     )
 
 
@@ -127,9 +127,9 @@ def test_daily_replay_keeps_late_committed_events(spark):
     sc = _scenario(spark)
     # Event 9 belongs to day one but was committed after the day-two events (larger id).
     sc["orders"].append(order(oid("d4", 3), "2022-05-03 10:30:00", "2022-05-03 10:00:00", A, U, "CLOSED"))
-    sc["outbox"] = [bonus_event(9, "2022-05-02 10:40:00", oid("d4", 1), [line(P1, 2, "10.00", "20.00", "1.00", "0.50")]),
-                    bonus_event(3, "2022-05-03 10:40:00", oid("d4", 3), [line(P1, 1, "10.00", "10.00", "0", "0")]),
-                    bonus_event(4, "2022-05-04 08:00:00", oid("d4", 2), [line(P1, 1, "10.00", "10.00", "0", "0.20")])]
+    sc["outbox"] = [bonus_event(9, "2022-05-02 10:40:00", oid("d4", 1), [line(SOUP, 2, "10.00", "20.00", "1.00", "0.50")]),
+                    bonus_event(3, "2022-05-03 10:40:00", oid("d4", 3), [line(SOUP, 1, "10.00", "10.00", "0", "0")]),
+                    bonus_event(4, "2022-05-04 08:00:00", oid("d4", 2), [line(SOUP, 1, "10.00", "10.00", "0", "0.20")])]
     s = sources(spark, **sc)
     wh = rf.open_warehouse(spark, new_workspace(spark, "daily"))
     got = rows(replay.daily_batch_replay(wh, rf.Batch.of(s)))

@@ -99,3 +99,14 @@ def validate_order_documents_job(spark, source_dir):
 def duplicate_document_rows_job(spark, source_dir):
     s = Sources(spark, source_dir)
     return duplicate_document_rows(s.restaurant_docs, s.user_docs, s.order_docs)
+
+
+def quarantined_events_by_day(outbox: DataFrame) -> DataFrame:
+    """Events held back for malformed payloads, per event day and type, with their id range."""
+    q = quarantine(outbox)
+    return q.groupBy(F.to_date("event_ts").alias("event_date"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+
+
+def quarantined_events_by_day_job(spark, source_dir):
+    return quarantined_events_by_day(Sources(spark, source_dir).outbox)

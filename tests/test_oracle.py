@@ -61,6 +61,7 @@ JOBS = {
     "validate_outbox_payloads": quality.validate_outbox_payloads_job,
     "validate_order_documents": quality.validate_order_documents_job,
     "duplicate_document_rows": quality.duplicate_document_rows_job,
+    "quarantined_events_by_day": quality.quarantined_events_by_day_job,
     "stage_loyalty_ranks": staging.stage_loyalty_ranks_job,
     "stage_bonus_users": staging.stage_bonus_users_job,
     "stage_outbox_events": staging.stage_outbox_events_job,

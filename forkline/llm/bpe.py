@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,8 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 #: A block ends with the document that brings it to so many distinct words.
 BLOCK_WORDS = 400_000
+#: Words are shuffled by hash bucket. Each task holds the distinct words of one bucket at a time.
+BUCKETS = 512
 #: Longer texts are cut into words in parts of about so many characters.
 PART_CHARS = 1 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -58,22 +61,40 @@ def split_words(text: str) -> Iterator[list[str]]:
     yield WORD.findall(text, at)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Numbers as four planes of bytes, compressed; the upper planes are mostly zeros."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def pack(numbers: np.ndarray, data: bytes = b"") -> bytes:
+    """Numbers as four planes of bytes, whose upper ones are mostly zeros, with data behind them, compressed."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(len(numbers).to_bytes(8, "little") + planes + data, 6)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8) if packed else np.zeros(0, np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+def unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
+    held = zstandard.decompress(packed)
+    end = 8 + 4 * int.from_bytes(held[:8], "little")
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8, end - 8, 8).reshape(4, -1).T).view("<u4").ravel(), held[end:]
 
 
-NUMBERED = "block long, number int, word string, doc_id long, numbers binary"
-NUMBERED_SCHEMA = pa.schema([("block", pa.int64()), ("number", pa.int32()), ("word", pa.string()), ("doc_id", pa.int64()), ("numbers", pa.binary())])
+def pack_list(numbers: np.ndarray, items: list[bytes]) -> bytes:
+    """Rising numbers and an item for each."""
+    return pack(np.concatenate((np.diff(numbers, prepend=0), [len(item) for item in items])), b"".join(items))
+
+
+def unpack_list(packed: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Numbers, sizes of the items, and the items in a row."""
+    held, data = unpack(packed)
+    steps, sizes = held.reshape(2, -1).astype(np.int64)
+    return np.cumsum(steps), sizes, data
+
+
+PACKED = "block long, bucket int, doc_id long, packed binary"
+PACKED_SCHEMA = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_id", pa.int64()), ("packed", pa.binary())])
+
+
+def _rows(block: list, bucket: list, doc_id: list, packed: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((block, bucket, doc_id, packed), PACKED_SCHEMA, strict=True)], schema=PACKED_SCHEMA)
 
 
 def number_words(docs: DataFrame) -> DataFrame:
-    """Rows of two kinds: the words of a block with their numbers, and documents as numbers of their block's words."""
+    """Rows of two kinds: a block's distinct words with their numbers, one row for each hash bucket; and texts as word numbers, with no bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -81,11 +102,11 @@ def number_words(docs: DataFrame) -> DataFrame:
         numbers.default_factory = numbers.__len__
 
         def words() -> Iterator[pa.RecordBatch]:
-            held = list(numbers)
-            for at in range(0, len(held), 10_000):
-                part = held[at : at + 10_000]
-                n = len(part)
-                yield pa.RecordBatch.from_arrays([pa.array([block] * n), pa.array(range(at, at + n), pa.int32()), pa.array(part), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())], schema=NUMBERED_SCHEMA)
+            held = [word.encode() for word in numbers]
+            buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in held), np.int64, len(held))
+            order = np.argsort(buckets, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if held else []
+            yield _rows([block] * len(parts), [int(buckets[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])
 
         for batch in batches:
             ids, packed, blocks = [], [], []
@@ -98,56 +119,63 @@ def number_words(docs: DataFrame) -> DataFrame:
                     yield from words()
                     numbers.clear()
                     block += 1
-            n = len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], schema=NUMBERED_SCHEMA)
+            yield _rows(blocks, [None] * len(ids), ids, packed)
         yield from words()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, NUMBERED)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PACKED)
 
 
 def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """Add `ids`, packed, to rows of distinct words."""
+    """The word rows with ids in place of words. All blocks' words of a bucket meet in one task, which encodes each distinct one once."""
     table = frozenset(ranks.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(table, pattern).encode_ordinary
+        encode, known, current = _encoder(table, pattern).encode_ordinary, {}, None
         for batch in batches:
-            ids = [np.array(encode(word), "<u4").tobytes() for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    return words.mapInArrow(run, "word string, ids binary")
+            out = []
+            for bucket, packed in zip(batch.column(1).to_pylist(), batch.column(3), strict=True):
+                if bucket != current:
+                    current, known = bucket, {}
+                numbers, sizes, data = unpack_list(packed.as_py())
+                ends, ids = np.cumsum(sizes).tolist(), []
+                for start, end in zip([0, *ends], ends, strict=False):
+                    word = data[start:end]
+                    if (found := known.get(word)) is None:
+                        found = known[word] = np.array(encode(word.decode()), "<u4").tobytes()
+                    ids.append(found)
+                lengths = np.array([len(item) // 4 for item in ids], np.int64)
+                planes = np.frombuffer(b"".join(ids), np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
+                out.append(pack(np.concatenate((np.diff(numbers, prepend=0), lengths)), planes))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], schema=PACKED_SCHEMA)
+
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, PACKED)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids) for every row of docs. Null and empty texts have no ids; rows that repeat stay apart."""
     numbered = stored(number_words(docs), "bpe-words")
-    words = numbered.where("word is not null").select("block", "number", "word")
-    encoded = encode_words(words.select("word").distinct(), ranks, pattern).withColumnRenamed("word", "encoded")
-    known = words.join(encoded, F.col("word") == F.col("encoded")).select("block", "number", F.col("ids").alias("packed"), F.lit(None).cast("long").alias("doc_id"))
-    texts = numbered.where("word is null").select("block", F.lit(None).cast("int").alias("number"), F.col("numbers").alias("packed"), "doc_id")
-    rows = known.unionByName(texts).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("number"))
+    encoded = encode_words(numbered.where("bucket is not null"), ranks, pattern)
+    rows = encoded.unionByName(numbered.where("bucket is null")).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("bucket"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block's words come first, in order of their numbers; then its documents."""
+        """A block's words come first, then its documents."""
         block, held, table, starts, sizes = None, [], None, None, None
         for batch in batches:
             doc_ids, values, ends = [], [], [0]
-            blocks, numbers, packed = batch.column(0).to_numpy(), batch.column(1).is_valid().to_numpy(zero_copy_only=False), batch.column(2)
-            for at in range(batch.num_rows):
-                if blocks[at] != block:
-                    block, held, table = blocks[at], [], None
-                if numbers[at]:
-                    held.append(packed[at].as_py())
+            for at, (number, bucket) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                if number != block:
+                    block, held, table = number, [], None
+                if bucket is not None:
+                    held.append(batch.column(3)[at].as_py())
                     continue
                 if table is None:
-                    table = np.frombuffer(b"".join(held), "<u4").astype(np.int32)
-                    sizes = np.array([len(ids) // 4 for ids in held], np.int64)
-                    starts, held = np.cumsum(sizes) - sizes, []
-                places = unpack(packed[at].as_py())
-                n = sizes[places]
-                first = np.repeat(starts[places] - (np.cumsum(n) - n), n)
+                    table, starts, sizes = _lookup(held)
+                    held = []
+                words, _ = unpack(batch.column(3)[at].as_py())
+                n = sizes[words]
+                first = np.repeat(starts[words] - (np.cumsum(n) - n), n)
                 values.append(table[first + np.arange(len(first))])
-                doc_ids.append(batch.column(3)[at].as_py())
+                doc_ids.append(batch.column(2)[at].as_py())
                 ends.append(ends[-1] + len(first))
                 if ends[-1] > 1 << 22:
                     yield _ids(doc_ids, values, ends)
@@ -157,6 +185,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     return rows.mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def _lookup(held: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of a block's words, and where those of each word number start and how many they are."""
+    numbers, lengths, ids = [], [], []
+    for packed in held:
+        places, sizes, data = unpack_list(packed)
+        planes = np.frombuffer(data, np.uint8).reshape(3, -1).astype(np.int32)
+        numbers.append(places)
+        lengths.append(sizes)
+        ids.append(planes[0] | planes[1] << 8 | planes[2] << 16)
+    if not held:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places, counts = np.concatenate(numbers), np.concatenate(lengths)
+    starts, sizes = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+    starts[places], sizes[places] = np.cumsum(counts) - counts, counts
+    return np.concatenate(ids), starts, sizes
+
+
 def _ids(doc_ids: list, values: list[np.ndarray], ends: list[int]) -> pa.RecordBatch:
     ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values) if values else np.zeros(0, np.int32)))
     return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), ids], ["doc_id", "ids"])

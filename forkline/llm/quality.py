@@ -115,6 +115,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
-    judged = judge(docs.select(F.struct(*docs.columns).alias("_row"), "text"), rules)
-    return judged.where("kept").select("_row.*")
+    """The documents that pass, with the columns they came with.
+
+    The row number keeps Spark from moving the filter below the projection, where it would work out
+    the measures again for every word.
+    """
+    judged = judge(docs.select(F.struct(*docs.columns).alias("_row"), "text"), rules).withColumn("_at", F.monotonically_increasing_id())
+    return judged.where("kept and _at >= 0").select("_row.*")

@@ -19,7 +19,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent short words of English, German, French and Spanish; running text always holds some.
+#: Frequent short words of English, German, French and Spanish, of which running text always holds some. They count in lower case or capitalised.
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on not he his are this at from or have an they which "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie "

@@ -25,24 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for each id in edges of (a, b); the component is its smallest id.
 
     Each round first links the larger neighbours of every node to its smallest neighbour, then the
-    smaller ones, until nothing changes. Edges stay in tables, and the driver sees only a count and a
-    checksum of them.
+    smaller ones, until every node has one edge, to a node that has no smaller neighbour. Edges stay in
+    tables; the driver only learns whether another round is due.
     """
     high, low = F.greatest("a", "b"), F.least("a", "b")
     edges = stored(edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), "components")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        state = now
+    while _unsettled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = stored(large, "components")
+        large = stored(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")), "components")
         least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
         edges = stored(small.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct(), "components")
+    centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres)
+
+
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node has several smaller neighbours, or one that has a smaller neighbour itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    return not ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below > 1 or below + above > 1").isEmpty()
 
 
 class _Block:

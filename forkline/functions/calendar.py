@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 
 def time_of_day(ts: Column) -> Column:
     """'HH:mm:ss' with the fraction truncated, so 10:00:59.5 is 10:00:59."""
-    return F.date_format(ts, "HH:mm:ss")
+    return F.substring(ts.cast("string"), 12, 8)
+
+
+def micros_text(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss.SSSSSS' of a timestamp_ntz, whatever the session's time zone."""
+    text = ts.cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def round_to_second(ts: Column) -> Column:
     """Round to the nearest second, halves up, the way a timestamp(0) cast does."""
-    return F.date_trunc("second", ts + F.expr("INTERVAL 500 MILLISECONDS")).cast("timestamp_ntz")
+    return F.substring((ts + F.expr("INTERVAL 500 MILLISECONDS")).cast("string"), 1, 19).cast("timestamp_ntz")
 
 
 def month_start(c: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline import schemas
+from forkline.functions import calendar
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -22,7 +23,7 @@ def object_id(c: Column) -> Column:
 
 def document_date(c: Column) -> Column:
     """Wrap a timestamp as {"$date": text} with microseconds; NULL stays NULL."""
-    return F.when(c.isNotNull(), F.struct(F.date_format(c, schemas.TS_TEXT_FORMAT).alias("$date")))
+    return F.when(c.isNotNull(), F.struct(calendar.micros_text(c).alias("$date")))
 
 
 def unwrap_object_id(c: Column) -> Column:

@@ -2,7 +2,8 @@
 
 Spark's VARIANT parser keeps JSON numbers as exact decimals (the JSON reader would round them
 through double), decodes escapes, and `try_parse_json` gives NULL for malformed text instead of
-failing the job, so invalid events can be quarantined while the rest load. Fields are read with
+failing the job, so invalid events can be quarantined while the rest load. Of a repeated key the last
+value counts; `Sources` turns on the setting this needs. Fields are read with
 `try_variant_get`: a missing key, a JSON null or a value of another type gives NULL.
 """
 
@@ -27,27 +28,16 @@ BALANCE_PAYLOAD = "struct<user_id: bigint, delta: decimal(19,5), reason: string>
 PAYLOADS = {BONUS_TRANSACTION: BONUS_PAYLOAD, USER_RANK: RANK_PAYLOAD, BALANCE_CHANGE: BALANCE_PAYLOAD}
 
 
-def parse(c: Column) -> Column:
-    return F.try_parse_json(c)
-
-
-def is_object(v: Column) -> Column:
-    """True when the parsed value exists and is a JSON object."""
-    return F.coalesce(v.isNotNull() & F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
-
-
-def field(v: Column, path: str, dtype: str) -> Column:
-    return F.try_variant_get(v, path, dtype)
-
-
 def typed(c: Column, shape: str) -> Column:
-    """The payload text read into `shape`; NULL for malformed text or a non-object value."""
-    return F.try_variant_get(parse(c), "$", shape)
+    """The payload text read into `shape`; NULL for malformed text or a non-object value.
 
-
-def payment_lines(v: Column) -> Column:
-    """product_payments of a parsed payload as typed lines; NULL when absent, null or not an array."""
-    return field(v, "$.product_payments", PAYMENT_LINES)
+    The parser stops after the first value, so the text is put into an array with its own length
+    behind it: text after the object makes the array malformed or longer than two elements.
+    """
+    length = F.length(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), length.cast("string"), F.lit("]")))
+    whole = (F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2) & (F.try_variant_get(pair, "$[1]", "int") == length)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", shape))
 
 
 def payloads_of_type(outbox: DataFrame, event_type: str) -> DataFrame:

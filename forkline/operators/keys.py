@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forkline import schemas
+from forkline.functions import calendar
 
 SEPARATOR = "\u001f"
 NULL_MARKER = "\u0000"
@@ -29,4 +29,4 @@ def surrogate_key(*cols: Column) -> Column:
 
 def version_key(key: Column, active_from: Column) -> Column:
     """Surrogate key of one version of a dimension row."""
-    return surrogate_key(key, F.date_format(active_from, schemas.TS_TEXT_FORMAT))
+    return surrogate_key(key, calendar.micros_text(active_from))

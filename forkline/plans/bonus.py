@@ -80,8 +80,8 @@ def duplicate_outbox_deliveries(outbox: DataFrame) -> DataFrame:
     ev = ev.join(repeated, "_h", "left_semi")
     g = ev.groupBy("event_value").agg(F.count(F.lit(1)).alias("deliveries"), F.min("id").alias("first_id"),
                                       F.array_sort(F.collect_list("id")).alias("ids")).where(F.col("deliveries") >= 2)
-    v = payloads.parse(F.col("event_value"))
-    return g.select("first_id", F.when(payloads.is_object(v), payloads.field(v, "$.order_id", "string")).alias("order_id"),
+    payload = payloads.typed(F.col("event_value"), "struct<order_id: string>")
+    return g.select("first_id", payload["order_id"].alias("order_id"),
                     "deliveries", "ids")
 
 

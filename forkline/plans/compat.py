@@ -35,10 +35,12 @@ from forkline.sources import Sources
 
 def compat_restaurants(restaurant_docs: DataFrame) -> DataFrame:
     staged = latest_per_key(restaurant_docs, ["_id"], "update_ts")
+    # One task orders all restaurants, so only their ids and times go through it, without the menus.
     w = Window.orderBy("_id")
-    return staged.select(
+    ends = staged.select(F.col("_id"), F.lead("update_ts").over(w).alias("next_ts"))
+    return staged.join(ends, "_id").select(
         F.col("_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
-        F.col("update_ts").alias("active_from"), F.coalesce(F.lead("update_ts").over(w), open_end()).alias("active_to"),
+        F.col("update_ts").alias("active_from"), F.coalesce("next_ts", open_end()).alias("active_to"),
         "menu", surrogate_key(F.col("_id")).alias("dr_id"))
 
 

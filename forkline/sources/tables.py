@@ -43,23 +43,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str
     return reader.load().select(*columns)
 
 
-# Feeds whose rows carry JSON text, so parsing dominates their cost.
-WIDE_FEEDS = {"outbox"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many tasks as the cluster has cores.
-
-    A small export can arrive as one Parquet row group, which Spark cannot split, so one task
-    would parse the whole feed. Large inputs already have more splits than cores and pass through
-    unchanged; filters and column pruning still reach the scan below the round-robin exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class Sources:
     """The six source tables of one export folder, read lazily with declared schemas."""
@@ -68,6 +51,10 @@ class Sources:
     source_dir: str
     _cache: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Of a key that a JSON payload repeats, the last value counts; by default the payload would be malformed.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Sources":
         """Sources from DataFrames in hand; tables not given are empty."""
@@ -76,10 +63,7 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = read_source(self.spark, self.source_dir, name)
-            if name in WIDE_FEEDS:
-                df = spread(df)
-            self._cache[name] = df
+            self._cache[name] = read_source(self.spark, self.source_dir, name)
         return self._cache[name]
 
     @property

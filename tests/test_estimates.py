@@ -67,9 +67,9 @@ def test_cancellation_scores_rank_held_out_orders(sample):
     assert diff.count() == 0
 
 
-def test_forecast_is_the_weekday_mean_of_recent_weeks(star_schema):
+def test_forecast_is_the_weekday_mean_with_old_weeks_weighing_less(star_schema):
     report = star_schema.report
-    fc = models.daily_revenue_forecast(report, horizon=14, weeks=8)
+    fc = models.daily_revenue_forecast(report, horizon=14, half_life_weeks=8)
     end = report.agg(F.max("settlement_date")).first()[0]
     restaurants = report.select("restaurant_id").distinct().count()
     assert fc.count() == 14 * restaurants
@@ -80,7 +80,8 @@ def test_forecast_is_the_weekday_mean_of_recent_weeks(star_schema):
         "settlement_date").agg(F.sum("orders_total_sum").alias("t")).collect()}
     import datetime as dt
     for r in fc.where(F.col("restaurant_id") == rid).collect():
-        same_weekday = [end - dt.timedelta(days=k) for k in range(56) if
-                        (end - dt.timedelta(days=k)).weekday() == r.forecast_date.weekday()]
-        want = sum(daily.get(d, 0.0) for d in same_weekday) / len(same_weekday)
+        ages = range((end - min(daily)).days + 1)
+        weights = {end - dt.timedelta(days=k): 0.5 ** (k / 56) for k in ages}
+        weights = {d: w for d, w in weights.items() if d.weekday() == r.forecast_date.weekday()}
+        want = sum(w * daily.get(d, 0.0) for d, w in weights.items()) / sum(weights.values())
         assert abs(float(r.forecast_total) - want) <= 0.005 + 1e-9

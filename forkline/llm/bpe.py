@@ -36,6 +36,8 @@ WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 BLOCK_WORDS = 400_000
 #: Words are shuffled by hash bucket. Each task holds the distinct words of one bucket at a time.
 BUCKETS = 512
+#: Words with the same first bytes share a bucket and lie side by side in it, which makes them compress well.
+PREFIX = 5
 #: Longer texts are cut into words in parts of about so many characters.
 PART_CHARS = 1 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -74,15 +76,29 @@ def unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
 
 
 def pack_list(numbers: np.ndarray, items: list[bytes]) -> bytes:
-    """Rising numbers and an item for each."""
-    return pack(np.concatenate((np.diff(numbers, prepend=0), [len(item) for item in items])), b"".join(items))
+    """Numbers and an item for each."""
+    return pack(np.concatenate((numbers, [len(item) for item in items])), b"".join(items))
 
 
 def unpack_list(packed: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
     """Numbers, sizes of the items, and the items in a row."""
     held, data = unpack(packed)
-    steps, sizes = held.reshape(2, -1).astype(np.int64)
-    return np.cumsum(steps), sizes, data
+    numbers, sizes = held.reshape(2, -1).astype(np.int64)
+    return numbers, sizes, data
+
+
+def pack_text(places: np.ndarray, known: int) -> bytes:
+    """A text as word numbers, with 0 for each word that is new to a block of so many known words: new words are numbered as they come."""
+    places = places.astype(np.int64)
+    new = places > np.maximum.accumulate(np.append(known - 1, places))[:-1]
+    return pack(np.where(new, 0, places + 1), known.to_bytes(8, "little"))
+
+
+def unpack_text(packed: bytes) -> np.ndarray:
+    held, known = unpack(packed)
+    places, new = held.astype(np.int64) - 1, held == 0
+    places[new] = int.from_bytes(known, "little") + np.arange(np.count_nonzero(new))
+    return places
 
 
 PACKED = "block long, bucket int, doc_id long, packed binary"
@@ -103,17 +119,19 @@ def number_words(docs: DataFrame) -> DataFrame:
 
         def words() -> Iterator[pa.RecordBatch]:
             held = [word.encode() for word in numbers]
-            buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in held), np.int64, len(held))
-            order = np.argsort(buckets, kind="stable")
+            order = np.array(sorted(range(len(held)), key=held.__getitem__), np.int64)
+            buckets = np.fromiter((zlib.crc32(word[:PREFIX]) % BUCKETS for word in held), np.int64, len(held))
+            order = order[np.argsort(buckets[order], kind="stable")]
             parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if held else []
             yield _rows([block] * len(parts), [int(buckets[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])
 
         for batch in batches:
             ids, packed, blocks = [], [], []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                known = len(numbers)
                 found = [np.fromiter(map(numbers.__getitem__, part), np.uint32, len(part)) for part in split_words(text.as_py() or "")]
                 ids.append(doc_id.as_py())
-                packed.append(pack(np.concatenate(found)))
+                packed.append(pack_text(np.concatenate(found), known))
                 blocks.append(block)
                 if len(numbers) >= BLOCK_WORDS:
                     yield from words()
@@ -145,7 +163,7 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = PATTE
                     ids.append(found)
                 lengths = np.array([len(item) // 4 for item in ids], np.int64)
                 planes = np.frombuffer(b"".join(ids), np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
-                out.append(pack(np.concatenate((np.diff(numbers, prepend=0), lengths)), planes))
+                out.append(pack(np.concatenate((numbers, lengths)), planes))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], schema=PACKED_SCHEMA)
 
     return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, PACKED)
@@ -171,7 +189,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
                 if table is None:
                     table, starts, sizes = _lookup(held)
                     held = []
-                words, _ = unpack(batch.column(3)[at].as_py())
+                words = unpack_text(batch.column(3)[at].as_py())
                 n = sizes[words]
                 first = np.repeat(starts[words] - (np.cumsum(n) - n), n)
                 values.append(table[first + np.arange(len(first))])

@@ -5,9 +5,7 @@ Two texts are linked if their sets of word shingles have a Jaccard similarity of
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,62 +15,140 @@ from pyspark.sql import functions as F
 from forkline.llm.tables import stored
 from forkline.llm.words import find_words, shingle_hashes, text_slices
 
-#: Texts of a cluster that one task compares with each other, and texts of a cluster that all its blocks hold.
-BLOCK, HUBS = 512, 32
+#: Texts of a cluster, and bytes of them, that one task holds for comparison; and texts of a cluster that all its blocks hold.
+BLOCK, BLOCK_BYTES, HUBS = 512, 16 << 20, 32
+#: Edges that a task joins at once.
+EDGES = 1 << 20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for each id in edges of (a, b); the component is its smallest id.
 
     Each round first links the larger neighbours of every node to its smallest neighbour, then the
-    smaller ones, until every node has one edge, to a node that has no smaller neighbour. Edges stay in
-    tables; the driver only learns whether another round is due.
+    smaller ones, until every node has one edge, to a node that has no smaller neighbour. Tasks join the
+    edges they hold before they write them, which saves most rounds. Edges stay in tables; Spark's driver
+    only learns whether another round is due.
     """
-    high, low = F.greatest("a", "b"), F.least("a", "b")
-    edges = stored(edges.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), "components")
+    edges = stored(_join_edges(edges.where("a <> b").distinct()), "components")
     while _unsettled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = stored(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")), "components")
         least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        edges = stored(small.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct(), "components")
-    centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres)
+        edges = stored(_join_edges(small.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()), "components")
+    centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component"))
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres).distinct()
+
+
+def _join_edges(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the same nodes: of each run of edges that a task holds, one from every node to the smallest it leads to."""
+
+    def join(parts: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        least = np.arange(len(nodes))
+        while len(open_ := np.flatnonzero(least[a] != least[b])):
+            a, b = a[open_], b[open_]
+            np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+            while (further := least[least]).tobytes() != least.tobytes():
+                least = further
+        moved = np.flatnonzero(least != np.arange(len(nodes)))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[least[moved]])], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(np.stack([batch.column(i).to_numpy() for i in range(2)]))
+            if sum(part.shape[1] for part in held) >= EDGES:
+                yield join(held)
+                held = []
+        if held:
+            yield join(held)
+
+    return edges.select("a", "b").mapInArrow(run, "a long, b long")
 
 
 def _unsettled(edges: DataFrame) -> bool:
     """Whether some node has several smaller neighbours, or one that has a smaller neighbour itself."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
-    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
-    return not ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below > 1 or below + above > 1").isEmpty()
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("below"), F.lit(False).alias("above"))
+    ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("below"), F.lit(True).alias("above")))
+    nodes = ends.groupBy("node").agg(F.min("below").alias("least"), F.max("below").alias("most"), F.max("above").alias("above"))
+    return not nodes.where("least <> most or (least is not null and above)").isEmpty()
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of several runs, one run after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 class _Block:
-    """The texts held for comparison, with the places of each shingle."""
-
-    def __init__(self) -> None:
-        self.ids: list[int] = []
-        self.sizes: list[int] = []
-        self.groups: list[int] = []
-        self.places: defaultdict[int, list[int]] = defaultdict(list)
-
-    def links(self, shingles: list[int], percent: int) -> np.ndarray:
-        """Places of the held texts that are similar."""
-        found = list(chain.from_iterable(held for s in shingles if (held := self.places.get(s))))
-        shared = np.bincount(np.array(found, dtype=np.int64), minlength=len(self.ids)) if found else np.zeros(len(self.ids), np.int64)
-        return np.flatnonzero((100 * shared >= percent * (len(shingles) + np.array(self.sizes, dtype=np.int64) - shared)) & (shared > 0))
-
-    def add(self, id_: int, shingles: list[int], linked: np.ndarray) -> None:
-        place = len(self.ids)
-        groups = {self.groups[i] for i in linked}
-        group = min(groups, default=place)
-        self.groups = [group if g in groups else g for g in self.groups] if len(groups) > 1 else self.groups
-        self.groups.append(group)
-        self.ids.append(id_)
-        self.sizes.append(len(shingles))
-        for shingle in shingles:
-            self.places[shingle].append(place)
+    """Texts to compare with each other and with others, as sets of shingles.
+
+    Shingles are numbered from rare to frequent. Similar sets differ in few shingles, so they share one
+    among the first few of each: only texts that do are compared in full.
+    """
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int) -> None:
+        self.ids, self.percent = ids, percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.vocabulary, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.number = np.empty(len(counts), np.int64)
+        self.number[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        text = np.repeat(np.arange(len(sets)), self.sizes)
+        self.shingles = np.sort(text * len(counts) + self.number[where]) - text * len(counts)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        first = np.flatnonzero(np.arange(len(text)) - self.starts[text] < self._few(self.sizes)[text])
+        by_shingle = first[np.argsort(self.shingles[first], kind="stable")]
+        self.holders = text[by_shingle]
+        self.holder_ends = np.cumsum(np.bincount(self.shingles[by_shingle], minlength=len(counts)))
+        self.marked = np.zeros(len(counts), np.int64)
+        self.groups = np.arange(len(sets))
+
+    def _few(self, size):
+        """How many of a set's first shingles must hold one of any similar set."""
+        return size - -(-self.percent * size // 100) + 1
+
+    def _similar(self, shingles: np.ndarray, few: int, size: int, end: int) -> list[int]:
+        """One similar text of each group that has one, among the first texts up to end."""
+        first = shingles[:few]
+        begins = np.where(first > 0, self.holder_ends[first - 1], 0)
+        near = np.zeros(len(self.ids), dtype=bool)
+        near[self.holders[_spread(begins, self.holder_ends[first] - begins)]] = True
+        left = np.flatnonzero(near[:end])
+        left = left[100 * np.minimum(self.sizes[left], size) >= self.percent * np.maximum(self.sizes[left], size)]
+        found: list[int] = []
+        self.marked[shingles] = 1
+        step = 1
+        while len(left):
+            some, left = left[:step], left[step:]
+            sizes = self.sizes[some]
+            shared = np.add.reduceat(self.marked[self.shingles[_spread(self.starts[some], sizes)]], np.cumsum(sizes) - sizes)
+            linked = some[100 * shared >= self.percent * (size + sizes - shared)]
+            if len(linked):
+                groups, at = np.unique(self.groups[linked], return_index=True)
+                found += linked[at].tolist()
+                left = left[~np.isin(self.groups[left], groups)]
+            step *= 2
+        self.marked[shingles] = 0
+        return found
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Links that connect the similar texts of the block."""
+        for at, (start, size) in enumerate(zip(self.starts.tolist(), self.sizes.tolist(), strict=True)):
+            found = self._similar(self.shingles[start : start + size], self._few(size), size, at)
+            if found:
+                self.groups[np.isin(self.groups, self.groups[found])] = at
+                self.groups[at] = at
+            yield from ((self.ids[at], self.ids[i]) for i in found)
+
+    def probe(self, id_: int, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links from another text to one text of each group that it is similar to."""
+        at = np.minimum(np.searchsorted(self.vocabulary, shingles), len(self.vocabulary) - 1)
+        known = np.sort(self.number[at[self.vocabulary[at] == shingles]])
+        few = self._few(len(shingles)) - (len(shingles) - len(known))
+        if few > 0:
+            yield from ((id_, self.ids[i]) for i in self._similar(known, few, len(shingles), len(self.ids)) if self.ids[i] != id_)
 
 
 def _compare(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -82,38 +158,48 @@ def _compare(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, block = None, _Block()
+        current, ids, sets, block = None, [], [], None
         for batch in text_slices(batches):
             words = find_words(batch.column("text"))
-            a, b = [], []
+            found: list[tuple[int, int]] = []
             columns = (batch.column(name).to_pylist() for name in ("cluster", "block", "probe", "id"))
             for at, (cluster, number, probe, id_) in enumerate(zip(*columns, strict=True)):
-                if (cluster, number) != current:
-                    current, block = (cluster, number), _Block()
-                shingles = np.unique(shingle_hashes(words.hashes[words.bounds[at] : words.bounds[at + 1]], width)).tolist()
-                linked = block.links(shingles, percent)
-                for place in {block.groups[i]: i for i in linked}.values():
-                    a.append(id_)
-                    b.append(block.ids[place])
+                if (ids and probe) or (cluster, number) != current:
+                    if ids:
+                        block = _Block(ids, sets, percent)
+                        found += block.links()
+                        ids, sets = [], []
+                    if (cluster, number) != current:
+                        current, block = (cluster, number), None
+                shingles = np.unique(shingle_hashes(words.hashes[words.bounds[at] : words.bounds[at + 1]], width))
                 if not probe:
-                    block.add(id_, shingles, linked)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                    ids.append(id_)
+                    sets.append(shingles)
+                elif block:
+                    found += block.probe(id_, shingles)
+            yield _links(found)
+        if ids:
+            yield _links(list(_Block(ids, sets, percent).links()))
 
     rows = rows.select("cluster", "block", "probe", "id", "text")
     return rows.repartition("cluster", "block").sortWithinPartitions("cluster", "block", "probe", "id").mapInArrow(run, "a long, b long")
 
 
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in range(2)], ["a", "b"])
+
+
 def similar_components(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(id, component) of the texts that have a similar one, for rows of (id, cluster, text) with distinct ids.
 
-    Only texts of a cluster are compared. A cluster of more than BLOCK texts is cut into blocks, which
+    Only texts of a cluster are compared. A cluster of more than BLOCK texts or BLOCK_BYTES is cut into blocks, which
     share a few texts so that what belongs together is mostly found at once; every text outside the
     cluster's largest component is then compared with all blocks. So each pair is either compared or
     known to be in one component.
     """
     texts = stored(texts.select("id", "cluster", "text"), "similar-texts")
-    sizes = texts.groupBy("cluster").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-    sizes = stored(sizes.select("cluster", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "similar-sizes")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES)).cast("int")
+    sizes = stored(texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1"), "similar-sizes")
     rows = texts.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("probe", F.lit(False))
     everywhere = lambda some: some.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("probe", F.lit(True))
@@ -126,4 +212,4 @@ def similar_components(texts: DataFrame, width: int, percent: int) -> DataFrame:
     largest = large.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     rest = large.join(largest, "cluster").where("component <> largest").select(*rows.columns)
     more = _compare(rows.where("blocks > 1").unionByName(everywhere(rest)), width, percent)
-    return connected_components(links.unionByName(more))
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))

@@ -24,19 +24,16 @@ EDGES = 1 << 20
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for each id in edges of (a, b); the component is its smallest id.
 
-    Each round first links the larger neighbours of every node to its smallest neighbour, then the
-    smaller ones, until every node has one edge, to a node that has no smaller neighbour. Tasks join the
-    edges they hold before they write them, which saves most rounds. Edges stay in tables; Spark's driver
-    only learns whether another round is due.
+    Each round links every node to its neighbour's smallest neighbour, then joins the smaller neighbours
+    of every node, until every node has one edge, to a node that has no smaller neighbour. Edges are
+    spread by their larger end, so the many edges to a component's smallest node lie in all tasks. They
+    stay in tables; Spark's driver only learns whether another round is due.
     """
-    edges = stored(_join_edges(edges.where("a <> b").distinct()), "components")
+    by_node = lambda some: stored(_join_edges(some.repartition("a").sortWithinPartitions("a")), "components")
+    edges = by_node(_join_edges(edges.where("a <> b")))
     while _unsettled(edges):
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = stored(both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")), "components")
-        least = large.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        small = large.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
-        edges = stored(_join_edges(small.unionByName(least.select(F.col("node").alias("a"), F.col("least").alias("b"))).distinct()), "components")
+        further = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("further"))
+        edges = by_node(edges.join(further, F.col("b") == F.col("node"), "left").select("a", F.coalesce("further", "b").alias("b")))
     centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres).distinct()
 
@@ -59,10 +56,11 @@ def _join_edges(edges: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            held.append(np.stack([batch.column(i).to_numpy() for i in range(2)]))
+            if batch.num_rows:
+                held.append(np.stack([batch.column(i).to_numpy() for i in range(2)]))
             if sum(part.shape[1] for part in held) >= EDGES:
                 yield join(held)
-                held = []
+                held = [held[-1][:, -1:]]  # joins the edges of a node that go on in the next run
         if held:
             yield join(held)
 
@@ -74,7 +72,7 @@ def _unsettled(edges: DataFrame) -> bool:
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("below"), F.lit(False).alias("above"))
     ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("below"), F.lit(True).alias("above")))
     nodes = ends.groupBy("node").agg(F.min("below").alias("least"), F.max("below").alias("most"), F.max("above").alias("above"))
-    return not nodes.where("least <> most or (least is not null and above)").isEmpty()
+    return bool(nodes.agg(F.max(F.expr("least <> most or (least is not null and above)"))).first()[0])
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -24,8 +24,8 @@ from forkline.llm.words import Words, find_words, mix, shingle_hashes, text_slic
 
 #: A shorter sentence is part of the paragraph that follows it.
 SENTENCE = 8
-#: Shorter paragraphs repeat by chance, and shorter runs are left in place.
-PARAGRAPH, RUN = 10, 30
+#: Shorter runs repeat by chance and are left in place.
+RUN = 30
 WIDTH, PERCENT, ROWS, RECALL = 5, 80, 2, 0.995
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,14 +57,13 @@ def _digests(words: Words, first: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def find_paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, word, n_words, start, end, paragraph) for paragraphs of PARAGRAPH words or more: their place in words and in bytes of UTF-8, and a 64-bit digest."""
+    """(doc_id, word, n_words, start, end, paragraph) for all paragraphs: their place in words and in bytes of UTF-8, and a 64-bit digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = find_words(batch.column("text"))
             first, after = _paragraphs(words)
-            digests, fit = _digests(words, first, after), after - first >= PARAGRAPH
-            first, after, digests = first[fit], after[fit], digests[fit]
+            digests = _digests(words, first, after)
             text = np.searchsorted(words.bounds, first, side="right") - 1
             sizes = batch.column("text").fill_null("").cast(pa.binary())
             begins = np.concatenate(([0], np.cumsum(pc.binary_length(sizes).to_numpy(zero_copy_only=False))))[text].astype(np.int64)
@@ -77,6 +76,7 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
 def share_bands(docs: DataFrame, bands: int | None = None) -> DataFrame:
     """Links (a, b) between different paragraphs that share a MinHash band.
 
+    The last paragraph of a text can be shorter than a shingle; it has no bands, only its digest.
     Paragraphs are sorted by band, and each is linked to the one before it in the band, so a band has
     one row per paragraph and not one per pair.
     """
@@ -86,7 +86,7 @@ def share_bands(docs: DataFrame, bands: int | None = None) -> DataFrame:
         for batch in text_slices(batches):
             words = find_words(batch.column("text"))
             first, after = _paragraphs(words)
-            digests, fit = _digests(words, first, after), after - first >= PARAGRAPH
+            digests, fit = _digests(words, first, after), after - first >= WIDTH
             first, after, digests = first[fit], after[fit], digests[fit]
             if not len(first):
                 continue

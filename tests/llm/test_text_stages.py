@@ -88,6 +88,13 @@ def test_passage_is_kept_once_and_clean_texts_stay(spark):
     assert "Sentence 5" not in left[2].text and left[2].text.startswith("Quite another start of") and left[2].n_chars == len(left[2].text)
 
 
+def test_passages_of_short_sentences_are_found(spark):
+    """Sentences of 8 and 9 words, each a paragraph by itself."""
+    passage = " ".join(f"Short line {i} has {i * i} words to say{' here' * (i % 2)}." for i in range(7))
+    docs = documents(spark, [f"This opening belongs to the first text alone, always. {passage}", f"Another opening stands in front of the second text. {passage}"])
+    assert [(r.doc_id, r.n_words, r.kept_doc_id) for r in passages.repeated_passages(docs).collect()] == [(1, len(passage.split()), 0)]
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(["w"] * (1 + i % 50)) for i in range(900)] + [None]
     docs = documents(spark, texts, (None, "a", "b", "b", "b", "b", "b", "b", "b"))

@@ -1,10 +1,17 @@
-"""Repeated passages: paragraphs that occur in several documents are kept once.
-
-A paragraph is one or more sentences: it ends with a sentence of SENTENCE words or more, so where it
-ends depends on its own words only, and a passage that was put into other surroundings has the same
-paragraphs, apart from its edges. Equal paragraphs are found by their digests. For near copies,
-paragraphs that share a MinHash band are compared by the Jaccard similarity of their word shingles,
-and linked ones form components. What repeats is removed where it makes up a run of RUN words or more.
+"""Repeated passages: what occurs in several documents is kept once.
+
+Two searches find it, and their finds are joined. The first takes runs of RUN equal words, wherever they
+begin and end, so a copy is found to its very edges in any surroundings. All runs of all texts would be
+too many to shuffle: some are chosen by their hashes, so that a copy of SURE words holds a chosen one at
+least, and all runs are compared only around the chosen ones that several documents hold.
+
+The second takes paragraphs, for copies with changed words. A paragraph is one or more sentences: it ends
+with a sentence of SENTENCE words or more, so where it ends depends on its own words only, and a passage
+that was put into other surroundings has the same paragraphs, apart from its edges. Long sentences, as in
+tables and lists, are cut at words chosen by their hash. Equal paragraphs are found by their digests. For
+near copies, paragraphs that share a MinHash band are compared by the Jaccard similarity of their word
+shingles, and linked ones form components; they are taken whole. What repeats is removed where it makes
+up a run of RUN words or more.
 """
 
 from __future__ import annotations
@@ -20,12 +27,18 @@ from pyspark.sql import functions as F
 
 from forkline.llm.similar import connected_components, similar_components
 from forkline.llm.tables import let, read_table, stored
-from forkline.llm.words import Words, find_words, mix, shingle_hashes, text_slices
+from forkline.llm.words import Words, find_words, mix, shingle_hashes, text_bytes, text_slices
 
 #: A shorter sentence is part of the paragraph that follows it.
 SENTENCE = 8
 #: Shorter runs repeat by chance and are left in place.
 RUN = 30
+#: Copies of so many words are always found to their edges.
+SURE = 51
+#: After so many words, a sentence also ends at one in CUT word pairs.
+LONG, CUT = 25, 12
+#: Of so many runs that begin one word apart, one at least is chosen.
+REACH = SURE - RUN + 1
 WIDTH, PERCENT, ROWS, RECALL = 5, 80, 2, 0.995
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,6 +56,9 @@ def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     ends |= words.data[np.minimum(words.ends, len(words.data) - 1)] == ord("\n")
     final = np.zeros(len(ends), dtype=bool)
     final[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
+    place = np.arange(len(ends))
+    since = place - np.append(-1, np.maximum.accumulate(np.where(ends | final, place, -1))[:-1])
+    ends |= (since > LONG) & (mix(words.hashes + mix(np.roll(words.hashes, 1))) % np.uint64(CUT) == 0)
     sentence = np.flatnonzero(ends | final)
     long = np.diff(sentence, prepend=-1) >= SENTENCE
     after = sentence[long | final[sentence]] + 1
@@ -73,6 +89,73 @@ def find_paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, word long, n_words long, start long, end long, paragraph long")
 
 
+def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the RUN words from each word on, and whether the text goes on for so long."""
+    if len(words.hashes) < RUN:
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
+    hashes = shingle_hashes(words.hashes, RUN)
+    place = np.arange(len(hashes))
+    return hashes, place + RUN <= words.bounds[np.searchsorted(words.bounds, place, side="right")]
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of each width values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:-step], values[step:]), done + step
+    return values
+
+
+def choose_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, word, run): of all runs of RUN words that begin within REACH words in a row, the one with the least hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = find_words(batch.column("text"))
+            hashes, whole = _runs(words)
+            most = np.full(REACH - 1, np.iinfo(np.uint64).max)
+            least = _least(np.concatenate((most, np.where(whole, hashes, most[0]), most)), REACH)
+            # A run is chosen if it is the least of some REACH runs that it is one of.
+            chosen = np.flatnonzero(whole & (~_least(~least, REACH) == hashes)) if len(hashes) else np.zeros(0, np.int64)
+            text = np.searchsorted(words.bounds, chosen, side="right") - 1
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(chosen - words.bounds[text]), pa.array(hashes[chosen].view(np.int64))], ["doc_id", "word", "run"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, word long, run long")
+
+
+def _held_earlier(runs: DataFrame) -> DataFrame:
+    """(run, kept_doc_id) of the runs that several documents hold."""
+    held = runs.groupBy("run").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last_doc"))
+    return held.where("kept_doc_id <> last_doc").select("run", "kept_doc_id")
+
+
+def copied_runs(docs: DataFrame) -> DataFrame:
+    """(doc_id, word, n_words, start, end, kept_doc_id) for runs of RUN words that an earlier document holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = find_words(batch.column("text"))
+            hashes, whole = _runs(words)
+            near = np.zeros(len(hashes) + 1, np.int64)
+            places = batch.column("places")
+            at = places.flatten().to_numpy() + np.repeat(words.bounds[:-1], pc.list_value_length(places).to_numpy())
+            np.add.at(near, np.maximum(at - REACH + 1, 0), 1)
+            np.add.at(near, np.minimum(at + REACH, len(hashes)), -1)
+            first = np.flatnonzero(whole & (np.cumsum(near)[:-1] > 0))
+            text = np.searchsorted(words.bounds, first, side="right") - 1
+            begins = text_bytes(batch.column("text"))[1][text]
+            columns = [first - words.bounds[text], words.starts[first] - begins, words.ends[first + RUN - 1] - begins, hashes[first].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "word", "start", "end", "run"])
+
+    chosen = stored(choose_runs(docs), "passage-chosen")
+    places = chosen.join(_held_earlier(chosen), "run").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("word").alias("places"))
+    some = docs.join(places, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "places")
+    runs = stored(some.mapInArrow(run, "doc_id long, word long, start long, end long, run long"), "passage-runs")
+    again = runs.join(_held_earlier(runs), "run").where("doc_id <> kept_doc_id")
+    return again.select("doc_id", "word", F.lit(RUN).cast("long").alias("n_words"), "start", "end", "kept_doc_id")
+
+
 def share_bands(docs: DataFrame, bands: int | None = None) -> DataFrame:
     """Links (a, b) between different paragraphs that share a MinHash band.
 
@@ -121,8 +204,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage to remove: (doc_id, start, end, n_words, kept_doc_id).
 
     start and end are bytes of the text in UTF-8. A paragraph and its near copies are kept where they
-    come first, by doc_id and place, if they occur in two documents at least; kept_doc_id is that
-    document for the passage's first paragraph. Null and empty texts hold no passages. Rows that repeat
+    come first, by doc_id and place, if they occur in two documents at least, and so are runs of equal
+    words, by doc_id; kept_doc_id is that document for the passage's beginning. Null and empty texts hold no passages. Rows that repeat
     a doc_id with its text keep what they hold.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -140,10 +223,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = groups.groupBy("group").agg(F.min("first").alias("kept"), F.max("last_doc").alias("last_doc")).where("kept.doc_id <> last_doc").select("group", "kept")
     again = found.join(groups.select("paragraph", "group").join(firsts, "group"), "paragraph").where(place != F.col("kept"))
 
-    order = Window.partitionBy("doc_id").orderBy("word")
-    begins = F.coalesce(F.lag(F.col("word") + F.col("n_words")).over(order) != F.col("word"), F.lit(True))
-    runs = again.dropDuplicates(["doc_id", "word"]).withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.min_by("kept.doc_id", "word").alias("kept_doc_id"))
+    again = again.select("doc_id", "word", "n_words", "start", "end", F.col("kept.doc_id").alias("kept_doc_id")).unionByName(copied_runs(docs))
+    order = Window.partitionBy("doc_id").orderBy("word", "n_words")
+    after = F.max(F.col("word") + F.col("n_words")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = again.withColumn("begins", F.coalesce(F.col("word") > after, F.lit(True)).cast("int")).withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    n_words = F.max(F.col("word") + F.col("n_words")) - F.min("word")
+    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), n_words.alias("n_words"), F.min_by("kept_doc_id", F.struct("word", "kept_doc_id")).alias("kept_doc_id"))
     return passages.where(F.col("n_words") >= RUN).drop("run")
 
 

@@ -1,5 +1,6 @@
 """Text operators against plain Python on small rows. All texts are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 
@@ -95,6 +96,29 @@ def test_passages_of_short_sentences_are_found(spark):
     assert [(r.doc_id, r.n_words, r.kept_doc_id) for r in passages.repeated_passages(docs).collect()] == [(1, len(passage.split()), 0)]
 
 
+@pytest.mark.parametrize("ends", [".", '."', ""])
+def test_passages_are_found_to_their_edges_in_any_surroundings(spark, ends):
+    """Passages of 51 to 60 words in sentences of 3 to 25, which begin and end in mid-sentence; also with quotes at their ends, or none."""
+    pick = random.Random(5)
+
+    def prose(n):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(n)]
+        at = pick.randrange(3, 26)
+        while at < n:
+            words[at - 1] += ends
+            at += pick.randrange(3, 26)
+        return " ".join(words)
+
+    copies = [prose(51 + i % 10) for i in range(40)]
+    texts = [f"{prose(90)} {copy} {prose(70)}" for copy in copies * 2]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.kept_doc_id) for r in found) == [(40 + i, i) for i in range(40)]
+    for r in found:
+        text, copy = texts[r.doc_id][r.start : r.end], copies[r.kept_doc_id]
+        # A paragraph that lies in the copy but for an eighth of its words is a near copy, and taken whole.
+        assert copy in text and r.n_words == len(text.split()) <= len(copy.split()) * 9 / 8
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(["w"] * (1 + i % 50)) for i in range(900)] + [None]
     docs = documents(spark, texts, (None, "a", "b", "b", "b", "b", "b", "b", "b"))

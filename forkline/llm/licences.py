@@ -7,6 +7,10 @@ lines, since a notice such as "Released under the MIT License." is a text of one
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +31,7 @@ EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUEN
 LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence texts and usual one-line notices, by SPDX identifier. Copyright lines are left out.
+#: Short licence texts and usual one-line notices, by SPDX identifier. Copyright lines are left out.
 KNOWN = {
     "MIT": ("MIT License\n" + _MIT_GRANT, _MIT_GRANT, "Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
     "ISC": ("ISC License\n" + _ISC_GRANT, _ISC_GRANT, "Licensed under the ISC License.", "SPDX-License-Identifier: ISC"),
@@ -37,11 +41,17 @@ KNOWN = {
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "SPDX-License-Identifier: CC-BY-4.0"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "SPDX-License-Identifier: CC-BY-SA-4.0"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    "AGPL-3.0-only": ("This work is licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only"),
+    "LGPL-2.1-only": ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"),
+    "LGPL-3.0-only": ("This work is licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only"),
+    "MPL-2.0": ("Licensed under the Mozilla Public License, Version 2.0.", "SPDX-License-Identifier: MPL-2.0"),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"),
     "CC0-1.0": ("Released under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"),
 }
 
-#: A line that starts with a copyright sign or word and names a year or a reservation of rights.
-COPYRIGHT_LINE = r"(?i)^[^\p{L}\p{N}©\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:[12][0-9]{3}|all rights reserved)[^\n]*$"
+#: A line that starts with a copyright sign or word and names a year or a reservation of rights, or is such a reservation.
+COPYRIGHT_LINE = r"(?i)^[^\p{L}\p{N}©\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*(?:[12][0-9]{3}|all rights reserved)[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$"
 #: Spellings that count as one, after lower-casing.
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("sub-license", "sublicense"), ("non-commercial", "noncommercial"), ("non-infringement", "noninfringement"), ("&", " and "), ("https:", "http:"))
 
@@ -59,9 +69,26 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), canonical), lambda line: line != "")
 
 
-def known_digests(spark: SparkSession, known: dict[str, tuple[str, ...]] = KNOWN) -> DataFrame:
-    """(licence, size, digest) of the given texts; one licence per digest."""
-    texts = spark.createDataFrame([(name, text) for name, texts in known.items() for text in texts], "licence string, text string")
+#: What people leave out of a licence or fill in: its title, what follows the terms, the numbers of its items, the year in its sample notice.
+USUAL_CHANGES = ((r"\A\s*\S[^\n]*\n", ""), (r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1"), (r"(?m)^\s*[0-9]+\.\s", ""), (r"[\[{<](?:yyyy|year)[\]}>]", "2000"))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) of the package's licence texts, with and without each usual change. Files are named by SPDX identifier; what follows a _ tells wordings apart."""
+    found = set()
+    for file in files("forkline.llm").joinpath("licence_texts").iterdir():
+        for made in product((False, True), repeat=len(USUAL_CHANGES)):
+            text = file.read_text(encoding="utf-8")
+            for (old, new), change in zip(USUAL_CHANGES, made, strict=True):
+                text = re.sub(old, new, text) if change else text
+            found.add((file.name.removesuffix(".txt").split("_")[0], text))
+    return sorted(found)
+
+
+def known_digests(spark: SparkSession, known: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """(licence, size, digest) of the given texts, or else of KNOWN and the package's full texts; one licence per digest."""
+    given = [(name, text) for name, texts in (KNOWN if known is None else known).items() for text in texts]
+    texts = spark.createDataFrame(given + (full_texts() if known is None else []), "licence string, text string")
     text = F.array_join(canonical_lines(F.col("text")), " ")
     return texts.groupBy(F.length(text).alias("size"), F.sha2(text, 256).alias("digest")).agg(F.min("licence").alias("licence"))
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def test_licences_match_despite_case_punctuation_and_copyright_lines(spark):
     assert found == {0: ("MIT", []), 1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_licence_texts_are_known(spark):
+    """As they come, and as people keep them: with a copyright line of their own, without the appendix, with stars for numbers."""
+    folder = Path(licences.__file__).parent / "licence_texts"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"]
+    texts = [(folder / f"{name}.txt").read_text() for name in names]
+    texts += [texts[0].replace("[yyyy] [name of copyright owner]", "2020 A. Person"), texts[0].split("APPENDIX:")[0]]
+    texts += ["Copyright (c) 2020, A. Person\nAll rights reserved.\n\n" + re.sub(r"(?m)^[0-9]\.", "*", texts[2].split("\n", 1)[1]), texts[3][:9_000]]
+    found = {r.doc_id: r.text_licence for r in licences.scan(documents(spark, texts), licences.known_digests(spark)).collect()}
+    assert found == dict(enumerate([*names, "Apache-2.0", "Apache-2.0", "BSD-3-Clause", None]))
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(-5, 100), (100, 101), (101, -5), (7, 7), (200, 200)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

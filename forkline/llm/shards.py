@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.llm.tables import read_table, stored
+from forkline.session import new_workspace
 
 HASH_BITS = 64
 SPARE_BITS = 4
@@ -66,7 +67,18 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame
     return result
 
 
+def write_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame:
+    """Write the rows to the shared folder, one folder with one file for each shard, and read them back."""
+    sharded = assign_shards(rows, key, size, limit)
+    path = new_workspace(rows.sparkSession, "shards")
+    # The first shard of a small table has an empty name, which no folder can have.
+    named = sharded.withColumn("_folder", F.concat(F.lit("shard-"), "shard"))
+    named.repartition("_folder").write.partitionBy("_folder").option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(named.schema).parquet(path).drop("_folder")
+
+
 def shard_documents(spark: SparkSession, folder: str, limit: int = 64 << 20) -> DataFrame:
-    """The shard of every document, with shards of at most 64 MB of text."""
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
-    return assign_shards(docs, "doc_id", "bytes", limit)
+    """Write the documents in shards of at most 64 MB of text, and list what each shard holds."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    shards = write_shards(read_table(spark, folder, "documents").withColumn("bytes", size), "doc_id", "bytes", limit)
+    return shards.select("doc_id", size.alias("bytes"), "shard", "depth", "shard_bytes")

@@ -157,6 +157,15 @@ def test_shards_fit_their_limit(spark):
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes if "-" not in a + b)
 
 
+def test_shards_are_written_whole(spark):
+    for limit in (4_000, 1 << 20):
+        docs = documents(spark, [*ODD, *(f"text {i} " * 40 for i in range(60))]).withColumn("bytes", F.octet_length("text"))
+        found = shards.write_shards(docs, "doc_id", "bytes", limit)
+        assert sorted(found.select(*docs.columns).collect(), key=lambda r: r.doc_id) == docs.orderBy("doc_id").collect()
+        files = found.withColumn("file", F.input_file_name()).groupBy("shard", "shard_bytes").agg(F.sum("bytes").alias("bytes"), F.count_distinct("file").alias("files")).collect()
+        assert all(r.shard_bytes == (r.bytes or 0) and r.files == 1 for r in files) and (len(files) > 5) == (limit == 4_000)
+
+
 def test_bpe_round_trip_equals_the_library(spark):
     import os
 

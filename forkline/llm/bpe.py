@@ -34,10 +34,8 @@ WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 #: A block ends with the document that brings it to so many distinct words.
 BLOCK_WORDS = 400_000
-#: Words are shuffled by hash bucket. Each task holds the distinct words of one bucket at a time.
+#: Words are shuffled by the hash of the whole word, so words that begin alike are spread too. Each task holds the distinct words of one bucket at a time.
 BUCKETS = 512
-#: Words with the same first bytes share a bucket and lie side by side in it, which makes them compress well.
-PREFIX = 5
 #: Longer texts are cut into words in parts of about so many characters.
 PART_CHARS = 1 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -120,7 +118,7 @@ def number_words(docs: DataFrame) -> DataFrame:
         def words() -> Iterator[pa.RecordBatch]:
             held = [word.encode() for word in numbers]
             order = np.array(sorted(range(len(held)), key=held.__getitem__), np.int64)
-            buckets = np.fromiter((zlib.crc32(word[:PREFIX]) % BUCKETS for word in held), np.int64, len(held))
+            buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in held), np.int64, len(held))
             order = order[np.argsort(buckets[order], kind="stable")]
             parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if held else []
             yield _rows([block] * len(parts), [int(buckets[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])

@@ -166,6 +166,12 @@ def test_shards_are_written_whole(spark):
         assert all(r.shard_bytes == (r.bytes or 0) and r.files == 1 for r in files) and (len(files) > 5) == (limit == 4_000)
 
 
+def test_words_that_begin_alike_are_spread(spark):
+    docs = documents(spark, [" ".join(f"https://example.org/{i}" for i in range(5_000))])
+    sizes = [len(bpe.unpack_list(bytes(r.packed))[0]) for r in bpe.number_words(docs).where("bucket is not null").collect()]
+    assert sum(sizes) == 5_000 and max(sizes) < 50
+
+
 def test_bpe_round_trip_equals_the_library(spark):
     import os
 

@@ -34,3 +34,26 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, bucke
     b = b.join(F.broadcast(carried), "_bucket", "left")
     return b.withColumn(out_col, F.greatest(F.col("_in_bucket"), F.col("_before"))).drop(
         "_bucket", "_in_bucket", "_before")
+
+
+def sampled_buckets(df: DataFrame, order_col: str, buckets: int, per_bucket: int = 32) -> Column:
+    """Bucket number of each row for an ordering column of any type, cut at evenly spaced values of a sample taken by hash."""
+    sample = df.select(order_col).orderBy(F.xxhash64(order_col)).limit(buckets * per_bucket)
+    values = sorted({r[0] for r in sample.collect() if r[0] is not None})
+    cuts = values[len(values) // buckets :: max(1, len(values) // buckets)] if buckets > 1 else []
+    if not cuts:
+        return F.lit(0)
+    arr = F.array(*[F.lit(c).cast(df.schema[order_col].dataType) for c in cuts])
+    return F.size(F.filter(arr, lambda c: c < F.col(order_col)))
+
+
+def next_value(df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int) -> DataFrame:
+    """Add `out_col`: `value_col` of the row with the next greater `order_col` (NULL for the last). `order_col` is distinct and not NULL."""
+    b = df.withColumn("_bucket", sampled_buckets(df, order_col, buckets))
+    row = F.struct(F.col(order_col).alias("at"), F.col(value_col).alias("value"))
+    b = b.withColumn("_next", F.lead(row).over(Window.partitionBy("_bucket").orderBy(order_col)))
+    firsts = b.groupBy("_bucket").agg(F.min_by(row, order_col).alias("_first"))
+    # One row per bucket: `buckets` bounds the size of this side, so broadcasting it is safe.
+    carried = firsts.select("_bucket", F.lead("_first").over(Window.orderBy("_bucket")).alias("_after"))
+    b = b.join(F.broadcast(carried), "_bucket", "left")
+    return b.withColumn(out_col, F.coalesce("_next", "_after")["value"]).drop("_bucket", "_next", "_after")

@@ -14,20 +14,21 @@ original statements' effects, quirks included:
 - orders join time rows on equal ts and facts join orders on the order key, so repeats fan out.
 
 Events with malformed JSON are skipped (the original statement would fail instead).
-The unpartitioned window runs over restaurants only, whose count is small next to orders and facts.
+The lead over all restaurants is computed in ranges of their ids, so no task orders them all.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline import schemas
 from forkline.functions import calendar, money
 from forkline.operators.keys import surrogate_key
 from forkline.operators.latest import latest_per_key
+from forkline.operators.prefix import next_value
 from forkline.operators.versions import open_end
 from forkline.plans import star
 from forkline.sources import Sources
@@ -35,9 +36,8 @@ from forkline.sources import Sources
 
 def compat_restaurants(restaurant_docs: DataFrame) -> DataFrame:
     staged = latest_per_key(restaurant_docs, ["_id"], "update_ts")
-    # One task orders all restaurants, so only their ids and times go through it, without the menus.
-    w = Window.orderBy("_id")
-    ends = staged.select(F.col("_id"), F.lead("update_ts").over(w).alias("next_ts"))
+    n = int(restaurant_docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = next_value(staged.select("_id", "update_ts"), "_id", "update_ts", "next_ts", n).select("_id", "next_ts")
     return staged.join(ends, "_id").select(
         F.col("_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"),
         F.col("update_ts").alias("active_from"), F.coalesce("next_ts", open_end()).alias("active_to"),

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from forkline import schemas
 from forkline.functions import payloads
+from forkline.operators import prefix
 from forkline.plans import compat, settlement, staging, star
 from forkline.session import new_workspace
 from forkline.sources.store import Warehouse
@@ -177,3 +178,13 @@ def test_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.duration_seconds for r in rows] == [7200]
+
+
+def test_next_value_crosses_ranges_and_no_task_orders_all_rows(spark):
+    rows = [(f"{i:04d}", None if i % 7 == 0 else i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    for buckets in (1, 8, 900):
+        found = prefix.next_value(df, "k", "v", "n", buckets).orderBy("k").collect()
+        assert [(r.k, r.v, r.n) for r in found] == [(*row, after[1]) for row, after in zip(rows, [*rows[1:], (None, None)], strict=True)]
+    sizes = [r["count"] for r in df.groupBy(prefix.sampled_buckets(df, "k", 8)).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) < 150

@@ -123,3 +123,25 @@ def from_envelope(envelopes: DataFrame, collection: str) -> DataFrame:
                     items.alias("order_items"), statuses.alias("statuses"), F.col("d.cost").alias("cost"),
                     F.col("d.payment").alias("payment"), F.col("d.bonus_payment").alias("bonus_payment"),
                     F.col("d.bonus_grant").alias("bonus_grant"))
+
+
+# How each staged field is unwrapped and which shape it is parsed with.
+_FIELDS = {
+    "name": ("string", lambda c: c), "login": ("string", lambda c: c), "final_status": ("string", lambda c: c),
+    "date": (_DATE, unwrap_date),
+    **{name: (f"struct<id: {_OID}>", lambda c: F.when(c.isNotNull(), F.struct(unwrap_object_id(c["id"]).alias("id"))))
+       for name in ("restaurant", "user")},
+}
+
+
+def read_staged(envelopes: DataFrame, collection: str, fields: list[str]) -> DataFrame:
+    """(_id, update_ts, *fields) of staged documents, parsing these fields only; id and time come from the envelope.
+
+    `from_envelope` reads whole documents. Texts and times survive both exactly.
+    """
+    unknown = [name for name in fields if name not in _FIELDS or f"{name}:" not in STAGED_SHAPES[collection]]
+    if unknown:
+        raise ValueError(f"no field of staged {collection}: {unknown}")
+    shape = ", ".join(f"{name}: {_FIELDS[name][0]}" for name in fields)
+    parsed = envelopes.select("object_id", "update_ts", F.try_variant_get(F.try_parse_json(F.col("object_value")), "$", f"struct<{shape}>").alias("d"))
+    return parsed.select(F.col("object_id").alias("_id"), "update_ts", *[_FIELDS[name][1](F.col(f"d.{name}")).alias(name) for name in fields])

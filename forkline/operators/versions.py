@@ -25,6 +25,14 @@ def close_versions(df: DataFrame, key: str, start: str, end: str = "active_to")
     return df.withColumn(end, F.coalesce(F.lead(F.col(start)).over(w), open_end()))
 
 
+def cut_versions(versions: DataFrame, ends: DataFrame, key: str, end_key: str, end_ts: str) -> DataFrame:
+    """End each version at the earliest of its key's `ends` that lies in [active_from, active_to)."""
+    e = ends.groupBy(F.col(end_key).alias("_end_key")).agg(F.sort_array(F.collect_set(end_ts)).alias("_ends"))
+    first = F.get(F.filter("_ends", lambda t: t >= F.col("active_from")), F.lit(0))
+    return versions.join(e, F.col(key) == F.col("_end_key"), "left").withColumn(
+        "active_to", F.least("active_to", first)).select(*versions.columns)
+
+
 def valid_at(ts: Column, start: Column, end: Column) -> Column:
     """start <= ts < end."""
     return (start <= ts) & (ts < end)

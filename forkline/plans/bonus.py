@@ -36,18 +36,23 @@ def balance_adjustments_by_reason(outbox: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("accounts"))
 
 
-def user_bonus_balance(outbox: DataFrame) -> DataFrame:
-    """granted - spent + adjustments per bonus account, over every valid event of either kind."""
+def balance_events(outbox: DataFrame) -> DataFrame:
+    """(user_id, event_ts, granted, spent, adjustments) of every valid event that moves an account's balance."""
     tx = payloads.bonus_transactions(outbox).where(F.col("user_id").isNotNull())
     granted = F.aggregate("lines", _zero(), lambda acc, l: acc + F.coalesce(l["bonus_grant"], _zero()))
     spent = F.aggregate("lines", _zero(), lambda acc, l: acc + F.coalesce(l["bonus_payment"], _zero()))
-    t = tx.select("user_id", F.coalesce(granted, _zero()).alias("g"), F.coalesce(spent, _zero()).alias("s"),
-                  _zero().alias("a"))
+    t = tx.select("user_id", "event_ts", F.coalesce(granted, _zero()).alias("granted"), F.coalesce(spent, _zero()).alias("spent"),
+                  _zero().alias("adjustments"))
     b = payloads.balance_changes(outbox).where(F.col("user_id").isNotNull()).select(
-        "user_id", _zero().alias("g"), _zero().alias("s"), F.coalesce(F.col("delta").cast(SUM), _zero()).alias("a"))
-    agg = t.unionByName(b).groupBy("user_id").agg(
-        F.sum("g").cast(SUM).alias("granted"), F.sum("s").cast(SUM).alias("spent"),
-        F.sum("a").cast(SUM).alias("adjustments"))
+        "user_id", "event_ts", _zero().alias("granted"), _zero().alias("spent"),
+        F.coalesce(F.col("delta").cast(SUM), _zero()).alias("adjustments"))
+    return t.unionByName(b)
+
+
+def user_bonus_balance(outbox: DataFrame) -> DataFrame:
+    """granted - spent + adjustments per bonus account, over every valid event of either kind."""
+    agg = balance_events(outbox).groupBy("user_id").agg(
+        *[F.sum(c).cast(SUM).alias(c) for c in ("granted", "spent", "adjustments")])
     return agg.withColumn("balance", (F.col("granted") - F.col("spent") + F.col("adjustments")).cast(SUM))
 
 

@@ -97,7 +97,8 @@ def settlement_report_compat(outbox: DataFrame, order_docs: DataFrame, restauran
         money.exact_sum(F.col("bonus_payment")).alias("orders_bonus_payment_sum"),
         money.exact_sum(F.col("bonus_grant")).alias("orders_bonus_granted_sum"),
         money.exact_sum(F.col("fee")).alias("order_processing_fee"),
-        money.exact_sum(F.col("reward")).alias("restaurant_reward_sum")).select(*schemas.REPORT.fieldNames())
+        money.exact_sum(F.col("reward")).alias("restaurant_reward_sum")).select(
+        *[c for c in schemas.REPORT.fieldNames() if c != "restaurant_active_from"])
 
 
 def settlement_report_compat_job(spark, source_dir: str) -> DataFrame:

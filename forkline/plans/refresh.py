@@ -5,6 +5,8 @@ recomputes only what the batch touches:
 
 - restaurants: versions of touched restaurants are re-closed (a new version ends its predecessor);
 - products: product versions of touched restaurants inherit the new bounds;
+- deletes: a deleted order or user leaves its tables until a later change restores it, and a restaurant's
+  version ends when the restaurant is deleted;
 - orders: the latest version per order is upserted; orders whose row changed, orders of touched
   restaurants, orders of newly known users and previously unmatched orders are resolved again;
 - facts: lines of new events are resolved to product versions; lines of products whose versions
@@ -32,9 +34,9 @@ from forkline.operators.incremental import changes_after, last_position
 from forkline.operators.keys import surrogate_key, version_key
 from forkline.operators.latest import distinct_versions, latest_per_key
 from forkline.operators.merge import upsert, upsert_columns
-from forkline.operators.versions import close_versions
+from forkline.operators.versions import close_versions, cut_versions
 from forkline.plans import quality, star
-from forkline.plans.staging import STAGING_TABLES, stage_all
+from forkline.plans.staging import STAGING_TABLES, stage_all, without_deleted
 from forkline.session import new_workspace
 from forkline.sources import Sources
 from forkline.sources.store import Cursor, Warehouse
@@ -89,6 +91,8 @@ class Batch:
     # Names of the tables known to hold rows; None when unknown. Lets a run skip empty loads
     # without a job to find out.
     present: frozenset | None = None
+    # The log of deleted documents; without it nothing is deleted.
+    document_deletes: DataFrame | None = None
     # False when rows may arrive out of change-time order (streams): loads then merge every row of
     # the batch instead of selecting rows after their cursor; the merges are order-independent.
     ordered: bool = True
@@ -100,9 +104,10 @@ class Batch:
         return self.present is None or name in self.present
 
     @classmethod
-    def of(cls, sources: Sources) -> "Batch":
+    def of(cls, sources: Sources, with_deletes: bool = False) -> "Batch":
         return cls(sources.loyalty_ranks, sources.bonus_users, sources.outbox, sources.restaurant_docs,
-                   sources.user_docs, sources.order_docs)
+                   sources.user_docs, sources.order_docs,
+                   document_deletes=sources.document_deletes if with_deletes else None)
 
     def where(self, **conds) -> "Batch":
         """A copy with per-table filters applied, e.g. where(outbox=col("event_ts") < t)."""
@@ -132,6 +137,26 @@ def _seen(cur: Cursor | None) -> int:
     return (cur.deps or {}).get("seen", 0) if cur else 0
 
 
+def _new_deletes(wh: Warehouse, cur: Cursor | None, collection: str) -> DataFrame | None:
+    """Ids of the collection's documents with deletes that a workflow has not seen, or None if there are no new deletes."""
+    seen = (cur.deps or {}).get("stg_deletes", 0) if cur else 0
+    if wh.gen("stg_deletes") <= seen:
+        return None
+    return wh.read_since("stg_deletes", seen).where(F.col("collection") == collection).select("document_id").distinct()
+
+
+def deps_now(wh: Warehouse) -> dict:
+    """What a workflow has seen when it commits now."""
+    return {"seen": wh.seq, "stg_deletes": wh.gen("stg_deletes")}
+
+
+def _position(pos, cur: Cursor | None) -> tuple:
+    """What a workflow logs as its position: the batch's, or the stored one where the batch had no rows for it."""
+    if pos is not None:
+        return _advance(cur, pos)
+    return (cur.last_ts, cur.last_key) if cur else (None, None)
+
+
 def _keep_gen_if_same(new: DataFrame, old: DataFrame, keys, cols, stamp: int) -> DataFrame:
     """Stamp rows that differ from the stored row; unchanged rows keep their old load_gen."""
     o = old.select(*keys, *[F.col(c).alias(f"_o_{c}") for c in cols], F.col("load_gen").alias("_o_gen"))
@@ -147,65 +172,79 @@ def _keep_gen_if_same(new: DataFrame, old: DataFrame, keys, cols, stamp: int) ->
 # ---------------------------------------------------------------- dimensions
 
 def load_users(wh: Warehouse, batch: Batch) -> bool:
-    if not batch.has("user_docs"):
-        return False
     cur = wh.cursor("dds", "users")
+    deleted = _new_deletes(wh, cur, "users")
+    if not batch.has("user_docs") and deleted is None:
+        return False
     rows = changes_after(batch.user_docs, batch.cursor(wh, "dds", "users"))
-    pos = last_position(rows)
-    if pos is None:
+    pos = last_position(rows) if batch.has("user_docs") else None
+    if pos is None and deleted is None:
         return False
-    pos = _advance(cur, pos)
+    pos = _position(pos, cur)
     latest = latest_per_key(rows.select("_id", "update_ts", "name", "login"), ["_id"], "update_ts")
     new = latest.select(surrogate_key(F.col("_id")).alias("id"), F.col("_id").alias("user_id"),
                         F.col("name").alias("user_name"), F.col("login").alias("user_login"), "update_ts",
                         F.lit(wh.stamp()).alias("load_gen"))
     merged = upsert(wh.read("dim_users"), new, ["user_id"], order_by="update_ts")
+    if wh.gen("stg_deletes"):
+        merged = without_deleted(merged, wh.read("stg_deletes"), "users", "user_id")
     g = wh.write("dim_users", merged)
-    wh.commit("dds", "users", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_users": g})
+    wh.commit("dds", "users", Cursor(pos[0], pos[1], deps=deps_now(wh)), {"dim_users": g})
     return True
 
 
 def load_restaurants(wh: Warehouse, batch: Batch) -> bool:
     """New versions close their predecessors; only touched restaurants are re-windowed."""
-    if not batch.has("restaurant_docs"):
-        return False
     cur = wh.cursor("dds", "restaurants")
+    deleted = _new_deletes(wh, cur, "restaurants")
+    if not batch.has("restaurant_docs") and deleted is None:
+        return False
     rows = changes_after(batch.restaurant_docs, batch.cursor(wh, "dds", "restaurants"))
-    pos = last_position(rows)
-    if pos is None:
+    pos = last_position(rows) if batch.has("restaurant_docs") else None
+    if pos is None and deleted is None:
         return False
-    pos = _advance(cur, pos)
+    pos = _position(pos, cur)
     new = distinct_versions(rows.select("_id", "update_ts", "name"), ["_id", "update_ts"]).select(
         F.col("_id").alias("restaurant_id"), F.col("name").alias("restaurant_name"), F.col("update_ts").alias("active_from"))
-    touched = new.select("restaurant_id").distinct()
+    touched = new.select("restaurant_id")
+    if deleted is not None:
+        touched = touched.unionByName(deleted.select(F.col("document_id").alias("restaurant_id")))
+    touched = touched.distinct()
     current = wh.read("dim_restaurants")
     untouched = current.join(touched, "restaurant_id", "left_anti")
     old = current.join(touched, "restaurant_id", "left_semi").select("restaurant_id", "restaurant_name",
                                                                       "active_from")
     versions = distinct_versions(old.unionByName(new), ["restaurant_id", "active_from"])
-    closed = (close_versions(versions, "restaurant_id", "active_from")
-              .withColumn("id", version_key(F.col("restaurant_id"), F.col("active_from")))
+    closed = close_versions(versions, "restaurant_id", "active_from")
+    if wh.gen("stg_deletes"):
+        deletes = wh.read("stg_deletes").where(F.col("collection") == "restaurants")
+        closed = cut_versions(closed, deletes, "restaurant_id", "document_id", "deleted_ts")
+    closed = (closed.withColumn("id", version_key(F.col("restaurant_id"), F.col("active_from")))
               .withColumn("load_gen", F.lit(wh.stamp())))
     g = wh.write("dim_restaurants", untouched.unionByName(closed.select(*untouched.columns)))
-    wh.commit("dds", "restaurants", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_restaurants": g})
+    wh.commit("dds", "restaurants", Cursor(pos[0], pos[1], deps=deps_now(wh)), {"dim_restaurants": g})
     return True
 
 
 def load_products(wh: Warehouse, batch: Batch) -> bool:
     """Menu items of new versions; product versions of touched restaurants take the new bounds."""
-    if not batch.has("restaurant_docs"):
-        return False
     cur = wh.cursor("dds", "products")
+    deleted = _new_deletes(wh, cur, "restaurants")
+    if not batch.has("restaurant_docs") and deleted is None:
+        return False
     rows = changes_after(batch.restaurant_docs, batch.cursor(wh, "dds", "products"))
-    pos = last_position(rows)
-    if pos is None:
+    pos = last_position(rows) if batch.has("restaurant_docs") else None
+    if pos is None and deleted is None:
         return False
-    pos = _advance(cur, pos)
+    pos = _position(pos, cur)
     versions = distinct_versions(rows.select("_id", "update_ts", "menu"), ["_id", "update_ts"]).select(
         F.col("_id").alias("restaurant_id"), F.col("update_ts").alias("active_from"),
         F.lit(None).cast(TS).alias("active_to"), "menu")
     new = star.products_of_versions(versions, with_category=True).drop("active_to")
-    touched = versions.select("restaurant_id").distinct()
+    touched = versions.select("restaurant_id")
+    if deleted is not None:
+        touched = touched.unionByName(deleted.select(F.col("document_id").alias("restaurant_id")))
+    touched = touched.distinct()
     current = wh.read("dim_products")
     untouched = current.join(touched, "restaurant_id", "left_anti")
     old = current.join(touched, "restaurant_id", "left_semi").drop("id", "active_to", "load_gen")
@@ -216,7 +255,7 @@ def load_products(wh: Warehouse, batch: Batch) -> bool:
                                                                                   F.col("active_from"))))
                 .withColumn("load_gen", F.lit(wh.stamp())))
     g = wh.write("dim_products", untouched.unionByName(reclosed.select(*untouched.columns)))
-    wh.commit("dds", "products", Cursor(pos[0], pos[1], deps={"seen": wh.seq}), {"dim_products": g})
+    wh.commit("dds", "products", Cursor(pos[0], pos[1], deps=deps_now(wh)), {"dim_products": g})
     return True
 
 
@@ -247,6 +286,7 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     rows = changes_after(batch.order_docs, batch.cursor(wh, "dds", "orders"))
     pos = last_position(rows) if batch.has("order_docs") else None
     dims_changed = wh.changed_since("dim_restaurants", seen) or wh.changed_since("dim_users", seen)
+    dims_changed = dims_changed or _new_deletes(wh, cur, "orders") is not None
     if pos is None and (not dims_changed or wh.gen("order_state") == 0):
         return False  # nothing new, or no order loaded yet that a dimension change could move
     if pos is not None:
@@ -254,10 +294,17 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     stamp = wh.stamp()
     state = wh.read("order_state")
     tables = {}
-    if pos is not None:
+    deleted = _new_deletes(wh, cur, "orders")
+    deleted_keys = []
+    if deleted is not None:
+        users = _new_deletes(wh, cur, "users").select(F.col("document_id").alias("order_user"))
+        deleted_keys = [deleted.select(F.col("document_id").alias("order_key")), state.join(users, "order_user", "left_semi").select("order_key")]
+    if pos is not None or deleted is not None:
         latest = star.order_base(star.latest_orders(rows.select("_id", "update_ts", "date", "final_status",
                                                                 "restaurant", "user")))
         state = upsert(state, latest.withColumn("load_gen", F.lit(stamp)), ["order_key"], order_by="update_ts")
+        if wh.gen("stg_deletes"):
+            state = without_deleted(state, wh.read("stg_deletes"), "orders", "order_key")
         tables["order_state"] = wh.write("order_state", state)
         state = wh.read_generation("order_state", tables["order_state"])
     restaurants = wh.read("dim_restaurants")
@@ -269,8 +316,10 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     affected_keys = (state.where(F.col("load_gen") == stamp).select("order_key")
                      .unionByName(state.join(touched_r, "order_restaurant", "left_semi").select("order_key"))
                      .unionByName(state.join(new_u, "order_user", "left_semi").select("order_key"))
-                     .unionByName(old_unmatched.select("order_key"))).distinct()
-    affected_keys = affected_keys.persist()
+                     .unionByName(old_unmatched.select("order_key")))
+    for keys in deleted_keys:
+        affected_keys = affected_keys.unionByName(keys)
+    affected_keys = affected_keys.distinct().persist()
     affected = state.join(affected_keys, "order_key", "left_semi").persist()
     resolved = star.resolve_orders(affected, restaurants, users.select(F.col("user_id").alias("_id")))
     resolved = _keep_gen_if_same(resolved.select("order_key", *ORDER_COLS), old_dim, ["order_key"], ORDER_COLS,
@@ -287,7 +336,7 @@ def load_orders(wh: Warehouse, batch: Batch) -> bool:
     for df in (resolved, affected, affected_keys):
         df.unpersist()
     position = Cursor(pos[0], pos[1]) if pos is not None else (cur or Cursor())
-    wh.commit("dds", "orders", Cursor(position.last_ts, position.last_key, deps={"seen": wh.seq}), tables)
+    wh.commit("dds", "orders", Cursor(position.last_ts, position.last_key, deps=deps_now(wh)), tables)
     return True
 
 
@@ -379,6 +428,13 @@ def table(wh: Warehouse, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a source folder
 
+def propagate_document_deletes_job(spark, source_dir):
+    """The report of a warehouse that also takes in which documents were deleted."""
+    wh = open_warehouse(spark, new_workspace(spark, "warehouse-deletes"))
+    refresh(wh, Batch.of(Sources(spark, source_dir), with_deletes=True))
+    return report(wh)
+
+
 def warehouse_refresh_job(spark, source_dir):
     wh = open_warehouse(spark, new_workspace(spark, "warehouse"))
     refresh(wh, Batch.of(Sources(spark, source_dir)))

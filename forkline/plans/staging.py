@@ -35,6 +35,7 @@ STAGING_TABLES = {
     "stg_ranks": ("snapshot", _with_gen(schemas.LOYALTY_RANKS)),
     "stg_bonus_users": ("snapshot", _with_gen(schemas.BONUS_USERS)),
     "stg_events": ("append", schemas.OUTBOX),
+    "stg_deletes": ("append", schemas.DOCUMENT_DELETES),
     "stg_restaurants": ("snapshot", _with_gen(schemas.ENVELOPE)),
     "stg_users": ("snapshot", _with_gen(schemas.ENVELOPE)),
     "stg_orders": ("snapshot", _with_gen(schemas.ENVELOPE)),
@@ -62,22 +63,51 @@ def stage_snapshot(wh: Warehouse, table: str, rows: DataFrame, key: str = "id")
 
 def stage_outbox(wh: Warehouse, outbox: DataFrame) -> bool:
     """Append outbox rows not staged yet, keeping their id; log the largest id as the cursor."""
-    cur = wh.cursor("stg", "outbox")
+    return _stage_by_id(wh, "outbox", "stg_events", outbox)
+
+
+def stage_deletes(wh: Warehouse, deletes: DataFrame) -> bool:
+    """Append log entries of deleted documents and take those documents out of staging.
+
+    The entries stay, so a version from before its document's delete is not staged again when it arrives late.
+    """
+    before = wh.gen("stg_deletes")
+    if not _stage_by_id(wh, "deletes", "stg_deletes", deletes):
+        return False
+    new = wh.read_since("stg_deletes", before)
+    for collection in ("users", "orders"):
+        table = f"stg_{collection}"
+        staged = wh.read(table)
+        kept = without_deleted(staged, new, collection, "object_id")
+        if wh.gen(table) and not staged.join(kept, "object_id", "left_anti").isEmpty():
+            wh.commit("stg", f"deleted_{collection}", Cursor(), {table: wh.write(table, kept)})
+    return True
+
+
+def without_deleted(versions: DataFrame, deletes: DataFrame, collection: str, key: str) -> DataFrame:
+    """Document versions newer than every delete of their document."""
+    last = deletes.where(F.col("collection") == collection).groupBy(F.col("document_id").alias("_deleted")).agg(
+        F.max("deleted_ts").alias("_deleted_ts"))
+    return versions.join(last, (F.col(key) == F.col("_deleted")) & (F.col("update_ts") <= F.col("_deleted_ts")), "left_anti")
+
+
+def _stage_by_id(wh: Warehouse, workflow: str, table: str, rows: DataFrame) -> bool:
+    cur = wh.cursor("stg", workflow)
     last = cur.last_id if cur and cur.last_id is not None else 0
-    stats = outbox.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).first()
     if stats["n"] == 0:
         return False
-    new = outbox.where(F.col("id") > F.lit(last))
+    new = rows.where(F.col("id") > F.lit(last))
     if stats["lo"] <= last:
-        staged = wh.read("stg_events").where(F.col("id") >= F.lit(stats["lo"])).select("id")
-        late = outbox.where(F.col("id") <= F.lit(last)).join(staged, "id", "left_anti")
+        staged = wh.read(table).where(F.col("id") >= F.lit(stats["lo"])).select("id")
+        late = rows.where(F.col("id") <= F.lit(last)).join(staged, "id", "left_anti")
         new = new.unionByName(late)
         if new.isEmpty():
             return False
     elif stats["hi"] <= last:
         return False
-    g = wh.write("stg_events", new.select(*schemas.OUTBOX.fieldNames()))
-    wh.commit("stg", "outbox", Cursor(last_id=max(last, stats["hi"])), {"stg_events": g})
+    g = wh.write(table, new)
+    wh.commit("stg", workflow, Cursor(last_id=max(last, stats["hi"])), {table: g})
     return True
 
 
@@ -97,6 +127,8 @@ def stage_documents(wh: Warehouse, collection: str, docs: DataFrame, limit: int
     if cur is not None and cur.last_ts is not None:
         pos = max((cur.last_ts, cur.last_key or ""), pos)
     env = to_envelope(batch, collection).withColumn("load_gen", F.lit(wh.stamp()))
+    if wh.gen("stg_deletes") and collection != "restaurants":
+        env = without_deleted(env, wh.read("stg_deletes"), collection, "object_id")
     merged = upsert(wh.read(table), env, ["object_id"], order_by="update_ts")
     g = wh.write(table, merged)
     wh.commit("stg", collection, Cursor(last_ts=pos[0], last_key=pos[1]), {table: g})
@@ -116,6 +148,8 @@ def stage_all(wh: Warehouse, sources) -> None:
     for collection, feed in DOCUMENT_FEEDS.items():
         if has(feed):
             stage_documents(wh, collection, getattr(sources, feed), ordered=ordered)
+    if getattr(sources, "document_deletes", None) is not None:
+        stage_deletes(wh, sources.document_deletes)
 
 
 def cursor_table(wh: Warehouse, layer: str = "stg", keys: list[str] | None = None) -> DataFrame:

@@ -56,6 +56,10 @@ OUTBOX = T.StructType([
     _f("id", T.LongType()), _f("event_ts", TS), _f("event_type", T.StringType()), _f("event_value", T.StringType()),
 ])
 
+DOCUMENT_DELETES = T.StructType([
+    _f("id", T.LongType()), _f("deleted_ts", TS), _f("collection", T.StringType()), _f("document_id", T.StringType()),
+])
+
 SOURCES = {
     "loyalty_ranks": LOYALTY_RANKS,
     "bonus_users": BONUS_USERS,
@@ -63,6 +67,7 @@ SOURCES = {
     "restaurant_docs": RESTAURANT_DOCS,
     "order_docs": ORDER_DOCS,
     "outbox": OUTBOX,
+    "document_deletes": DOCUMENT_DELETES,
 }
 
 ENVELOPE = T.StructType([_f("object_id", T.StringType()), _f("object_value", T.StringType()), _f("update_ts", TS)])

@@ -45,7 +45,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str
 
 @dataclass
 class Sources:
-    """The six source tables of one export folder, read lazily with declared schemas."""
+    """The source tables of one export folder, read lazily with declared schemas."""
 
     spark: SparkSession
     source_dir: str
@@ -86,6 +86,10 @@ class Sources:
     def order_docs(self) -> DataFrame:
         return self.table("order_docs")
 
+    @property
+    def document_deletes(self) -> DataFrame:
+        return self.table("document_deletes")
+
     @property
     def outbox(self) -> DataFrame:
         return self.table("outbox")

@@ -160,7 +160,7 @@ def stream_order_status_counts_job(spark: SparkSession, source_dir: str) -> Data
 # ---------------------------------------------------------------- star schema and report
 
 def _empty_batch(spark: SparkSession) -> dict:
-    return {name: spark.createDataFrame([], schemas.SOURCES[name]) for name in schemas.SOURCES}
+    return {name: spark.createDataFrame([], schemas.SOURCES[name]) for name in schemas.SOURCES if name != "document_deletes"}
 
 
 def start_settlement(wh: Warehouse, feed: str, stream: DataFrame, checkpoint: str, available_now: bool = False,

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["loyalty_ranks", "bonus_users", "user_docs", "restaurant_docs", "order_docs", "outbox"]
+TABLES = ["loyalty_ranks", "bonus_users", "user_docs", "restaurant_docs", "order_docs", "outbox", "document_deletes"]
 
 
 def data_dir(scale: str) -> str:

@@ -47,7 +47,7 @@ def bonus_event(eid, at, order_id, lines, user_id=1):
     return (eid, ts(at), "bonus_transaction", body)
 
 
-def sources(spark, restaurants=(), users=(), orders=(), outbox=(), ranks=(), bonus_users=()) -> Sources:
+def sources(spark, restaurants=(), users=(), orders=(), outbox=(), ranks=(), bonus_users=(), deletes=()) -> Sources:
     frames = {
         "restaurant_docs": spark.createDataFrame(list(restaurants), schemas.RESTAURANT_DOCS),
         "user_docs": spark.createDataFrame(list(users), schemas.USER_DOCS),
@@ -55,5 +55,6 @@ def sources(spark, restaurants=(), users=(), orders=(), outbox=(), ranks=(), bon
         "outbox": spark.createDataFrame(list(outbox), schemas.OUTBOX),
         "loyalty_ranks": spark.createDataFrame(list(ranks), schemas.LOYALTY_RANKS),
         "bonus_users": spark.createDataFrame(list(bonus_users), schemas.BONUS_USERS),
+        "document_deletes": spark.createDataFrame(list(deletes), schemas.DOCUMENT_DELETES),
     }
     return Sources.of(spark, **frames)

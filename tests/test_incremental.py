@@ -4,11 +4,12 @@ Small inputs are made up for the tests; the batch law also runs over the sample
 """
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from forkline.plans import replay, star
+from forkline.plans import changes, rebuild, replay, star
 from forkline.plans import refresh as rf
 from forkline.session import new_workspace
 from forkline.sources import Sources
@@ -137,3 +138,78 @@ def test_daily_replay_keeps_late_committed_events(spark):
     days = [d for d, _ in replay.batch_days(rf.Batch.of(s))]
     assert days == [dt.date(2022, 1, 1), dt.date(2022, 5, 1), dt.date(2022, 5, 2), dt.date(2022, 5, 3),
                     dt.date(2022, 5, 4)]
+
+
+def _refresh_with_deletes(spark, steps):
+    wh = rf.open_warehouse(spark, new_workspace(spark, "deletes"))
+    for parts in steps:
+        rf.refresh(wh, rf.Batch.of(sources(spark, **parts), with_deletes=True))
+    return wh
+
+
+def test_deleted_documents_leave_the_warehouse_until_they_change_again(spark):
+    sc = _scenario(spark)
+    first, second = (o[0] for o in sc["orders"])
+    gone = [(1, ts("2022-05-02 12:00:00"), "orders", first), (2, ts("2022-05-02 12:00:00"), "users", U), (3, ts("2022-05-02 12:00:00"), "orders", "unknown")]
+    wh = _refresh_with_deletes(spark, [sc, dict(deletes=gone)])
+    assert [r.order_key for r in wh.read("stg_orders").join(wh.read("order_state"), F.col("object_id") == F.col("order_key")).collect()] == [second]
+    assert [(r.order_key, r.user_id) for r in rf.table(wh, "dim_orders").collect()] == [(second, None)]
+    assert wh.read("dim_users").count() == wh.read("stg_users").count() == 0 and [r.orders_count for r in rf.report(wh).collect()] == [1]
+
+    before = {k: list(v) for k, v in wh.committed.items()}
+    rf.refresh(wh, rf.Batch.of(sources(spark, deletes=gone), with_deletes=True))
+    assert {k: list(v) for k, v in wh.committed.items()} == before, "repeated deletes change nothing"
+    # An older version that arrives late restores nothing; a later change does.
+    late = order(first, "2022-05-02 10:10:00", "2022-05-02 10:00:00", A, U, "CLOSED")
+    rf.refresh(wh, replace(rf.Batch.of(sources(spark, orders=[late]), with_deletes=True), ordered=False))
+    assert [r.orders_count for r in rf.report(wh).collect()] == [1]
+    back = dict(orders=[order(first, "2022-05-03 10:00:00", "2022-05-02 10:00:00", A, U, "CLOSED")], users=[(U, ts("2022-05-03 00:00:00"), "u", "u")])
+    rf.refresh(wh, rf.Batch.of(sources(spark, **back), with_deletes=True))
+    assert [r.orders_count for r in rf.report(wh).collect()] == [3]
+    assert {r.user_id for r in rf.table(wh, "dim_orders").collect()} == {U}
+
+
+def test_deleted_restaurant_keeps_its_earlier_orders(spark):
+    sc = _scenario(spark)
+    cut = [(1, ts("2022-05-02 10:30:00"), "restaurants", A), (2, ts("2022-05-09 00:00:00"), "restaurants", A)]
+    for steps in ([{**sc, "deletes": cut}], [{**sc, "deletes": cut[1:]}, dict(deletes=cut[:1])]):
+        wh = _refresh_with_deletes(spark, steps)
+        assert [r.orders_count for r in rf.report(wh).collect()] == [2]
+        assert {r.active_to for name in ("dim_restaurants", "dim_products") for r in wh.read(name).collect()} == {ts("2022-05-02 10:30:00")}
+
+
+def test_changes_applied_in_order_give_the_report(spark, sample):
+    report = {}
+    feed = changes.settlement_change_feed(sample.outbox, sample.order_docs, sample.restaurant_docs)
+    for r in sorted(feed.collect(), key=lambda r: r.month):
+        key, row = (r.restaurant_id, r.restaurant_active_from, r.settlement_date), (r.restaurant_id, r.restaurant_active_from, r.restaurant_name, *r[5:])
+        assert (key in report) == (r.change != "insert")
+        if r.change == "delete":
+            del report[key]
+        else:
+            assert report.get(key) != row
+            report[key] = row
+    assert sorted(report.values(), key=lambda t: tuple((x is None, str(x)) for x in t)) == full_report(sample)
+
+
+def test_order_dated_after_its_change_follows_restaurant_versions_as_they_arrive(spark):
+    sc = _scenario(spark)
+    sc["restaurants"].append(restaurant(A, "2022-07-10 00:00:00", "A2", [(SOUP, "Soup", "10.00", "soups")]))
+    sc["orders"] = [order(oid("d4", 1), "2022-05-02 10:30:00", "2022-07-20 10:00:00", A, U, "CLOSED")]
+    s = sources(spark, **sc)
+    found = sorted((str(r.month), r.change, r.restaurant_name) for r in changes.settlement_change_feed(s.outbox, s.order_docs, s.restaurant_docs).collect())
+    assert found == [("2022-05-01", "insert", "A"), ("2022-07-01", "delete", None), ("2022-07-01", "insert", "A2")]
+
+
+def test_rebuilt_tables_equal_loaded_ones_and_refreshes_go_on(spark, sample):
+    wh = rf.open_warehouse(spark, new_workspace(spark, "rebuild"))
+    batch = rf.Batch.of(sample)
+    rebuild.stage_for_rebuild(wh, batch)
+    for _ in range(2):
+        rebuild.rebuild_from_staging(wh)
+        assert rows(rf.report(wh)) == full_report(sample)
+    assert rows(rf.table(wh, "dim_orders")) == rows(star.dim_orders(sample.order_docs, sample.restaurant_docs, sample.user_docs))
+    assert rows(rf.table(wh, "dim_users")) == rows(star.dim_users(sample.user_docs))
+    assert rows(rf.table(wh, "fact_product_sales")) == rows(star.fact_product_sales(sample.outbox, sample.restaurant_docs))
+    rf.refresh(wh, batch)
+    assert rows(rf.report(wh)) == full_report(sample)

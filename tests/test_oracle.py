@@ -6,7 +6,7 @@ functions, so they share no code with the Spark jobs.
 
 import pytest
 
-from forkline.plans import bonus, history, orders, quality, refresh, replay, settlement, staging, star
+from forkline.plans import bonus, changes, history, loyalty, orders, quality, rebuild, refresh, replay, settlement, staging, star
 from forkline.plans import sql as statements
 from forkline.streaming import jobs as streams
 from tests import oracle
@@ -72,6 +72,12 @@ JOBS = {
     "cursor_positions": staging.cursor_positions_job,
     "catch_up_document_batches": staging.catch_up_document_batches_job,
     "warehouse_refresh": refresh.warehouse_refresh_job,
+    "propagate_document_deletes": refresh.propagate_document_deletes_job,
+    "settlement_change_feed": changes.settlement_change_feed_job,
+    "rebuild_from_staging": rebuild.rebuild_from_staging_job,
+    "bonus_grant_vs_rank": loyalty.bonus_grant_vs_rank_job,
+    "monthly_bonus_liability": loyalty.monthly_bonus_liability_job,
+    "loyalty_rank_review": loyalty.loyalty_rank_review_job,
     "retry_unmatched_orders": replay.retry_unmatched_orders_job,
     "stream_outbox_events": streams.stream_outbox_events_job,
     "stream_documents": streams.stream_documents_job,
@@ -80,7 +86,8 @@ JOBS = {
 }
 
 # Slow loops over the whole feed; they run on the small folder only.
-SMALL_ONLY = {"catch_up_document_batches", "stream_settlement_report", "stream_documents", "warehouse_refresh"}
+SMALL_ONLY = {"catch_up_document_batches", "stream_settlement_report", "stream_documents", "warehouse_refresh",
+              "propagate_document_deletes", "rebuild_from_staging"}
 
 
 def test_every_statement_has_a_job():
@@ -94,7 +101,7 @@ def test_matches_statement(spark, data_root, name):
     oracle.assert_same(JOBS[name](spark, source_dir), oracle.duck(source_dir), statements.load(name), float_tol=1e-9)
 
 
-ODD = sorted(set(JOBS) - SMALL_ONLY)
+ODD = sorted(set(JOBS) - SMALL_ONLY | {"propagate_document_deletes", "rebuild_from_staging"})
 
 
 @pytest.mark.parametrize("name", ODD)

@@ -17,7 +17,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 # Jobs that write tables while they are called are planned by running them; skip them here.
 EAGER = {"stage_loyalty_ranks", "stage_bonus_users", "stage_outbox_events", "stage_restaurant_documents",
          "stage_user_documents", "stage_order_documents", "cursor_positions", "catch_up_document_batches",
-         "warehouse_refresh", "stream_outbox_events", "stream_documents", "stream_order_status_counts",
+         "warehouse_refresh", "propagate_document_deletes", "settlement_change_feed", "rebuild_from_staging", "stream_outbox_events", "stream_documents", "stream_order_status_counts",
          "stream_settlement_report", "validate_outbox_payloads"}
 
 

@@ -178,15 +178,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def learn_from(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
-    """Learn from the labelled documents that are usable, a condition on doc_id; those with the least hashes are taken.
+    """Learn from labelled documents that are usable, a condition on doc_id.
 
-    Labels that are null, and documents without text or with a longer one than LONGEST, are not learned from.
+    Of the labels of each class, the EXAMPLES with the least hashes of doc_id are taken, so at most twice
+    as many ids are broadcast. Null labels, and documents without text or with one longer than LONGEST, are
+    not learned from.
     """
     marked = labels.where(usable & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
     share = marked.agg(F.avg("_toxic")).first()[0] or 0.0
-    usable_docs = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST)).join(marked, F.col("doc_id") == F.col("_id"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    rows = [row for kind in (0, 1) for row in usable_docs.where(F.col("_toxic") == kind).orderBy(*order).limit(EXAMPLES).select("text", "_toxic").collect()]
+    chosen = [marked.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(EXAMPLES) for kind in (0, 1)]
+    some = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST)).join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("doc_id") == F.col("_id"))
+    rows = sorted(some.select("doc_id", "text", "_toxic").collect())
     return learn([row.text for row in rows], [row._toxic for row in rows], share)
 
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forkline.llm.similar import connected_components, similar_components
+from forkline.llm.similar import BLOCK, connected_components, similar_components
 from forkline.llm.tables import let, read_table, stored
 from forkline.llm.words import Words, find_words, mix, shingle_hashes, text_bytes, text_slices
 
@@ -130,6 +130,32 @@ def _held_earlier(runs: DataFrame) -> DataFrame:
     return held.where("kept_doc_id <> last_doc").select("run", "kept_doc_id")
 
 
+def _repeated(runs: DataFrame) -> DataFrame:
+    """(doc_id, word) of the runs that several documents hold, in one pass over runs sorted by hash and document.
+
+    Rows are held back only while they are all of one document, so no run is held as a whole.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shared = [np.zeros(0, np.int64)] * 3, None
+        for batch in batches:
+            hashes, doc, word = (np.concatenate((before, column.to_numpy())) for before, column in zip(held, batch.columns, strict=True))
+            if not len(hashes):
+                continue
+            begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            sizes = np.diff(np.append(begins, len(hashes)))
+            several = doc[begins] != doc[begins + sizes - 1]
+            several[0] |= hashes[0] == shared
+            shared = hashes[-1] if several[-1] else None
+            found = np.repeat(several, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(word[found])], ["doc_id", "word"])
+            rest = len(hashes) if several[-1] else begins[-1]
+            held = [column[rest:] for column in (hashes, doc, word)]
+
+    rows = runs.select("run", "doc_id", "word").repartition("run").sortWithinPartitions("run", "doc_id")
+    return rows.mapInArrow(run, "doc_id long, word long")
+
+
 def copied_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, word, n_words, start, end, kept_doc_id) for runs of RUN words that an earlier document holds."""
 
@@ -148,8 +174,7 @@ def copied_runs(docs: DataFrame) -> DataFrame:
             columns = [first - words.bounds[text], words.starts[first] - begins, words.ends[first + RUN - 1] - begins, hashes[first].view(np.int64)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "word", "start", "end", "run"])
 
-    chosen = stored(choose_runs(docs), "passage-chosen")
-    places = chosen.join(_held_earlier(chosen), "run").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("word").alias("places"))
+    places = _repeated(choose_runs(docs)).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("word").alias("places"))
     some = docs.join(places, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "places")
     runs = stored(some.mapInArrow(run, "doc_id long, word long, start long, end long, run long"), "passage-runs")
     again = runs.join(_held_earlier(runs), "run").where("doc_id <> kept_doc_id")
@@ -195,6 +220,32 @@ def share_bands(docs: DataFrame, bands: int | None = None) -> DataFrame:
     return rows.repartition("band").sortWithinPartitions("band", "paragraph").mapInArrow(link, "a long, b long")
 
 
+def split_clusters(texts: DataFrame, largest: int = BLOCK) -> DataFrame:
+    """Rows (id, cluster, text) with clusters of more texts than that cut into smaller ones, which may share texts.
+
+    Paragraphs that only share a band now and then form long chains. Two similar texts have one of their
+    rarest shingles in common: of n shingles, that is one of the first n less those that a similar text
+    must share, plus one. So each of these shingles is a cluster, and texts that are unlike seldom meet.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = find_words(batch.column("text"))
+            sets = [np.unique(shingle_hashes(words.hashes[a:b], WIDTH)) for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            sizes = np.array([len(s) for s in sets])
+            few = sizes - -(-PERCENT * sizes // 100) + 1
+            ids = batch.column("id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), pa.array(np.repeat(few, sizes)), pa.array(np.concatenate(sets).view(np.int64))], ["id", "few", "shingle"])
+
+    texts = stored(texts, "passage-texts")
+    large = texts.groupBy("cluster").count().where(F.col("count") > largest).select("cluster")
+    held = stored(texts.join(large, "cluster", "left_semi").select("id", "text").mapInArrow(shingles, "id long, few long, shingle long"), "passage-shingles")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
+    rare = held.join(counts, "shingle").withColumn("rank", rank).where("rank <= few and n > 1").select("id", F.col("shingle").alias("cluster"))
+    return texts.join(large, "cluster", "left_anti").select("id", "cluster", "text").unionByName(texts.drop("cluster").join(rare, "id").select("id", "cluster", "text"))
+
+
 def _slice(text: Column, start: Column, end: Column) -> Column:
     """Bytes start to end of a text."""
     return F.substring(text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int")).cast("string")
@@ -214,7 +265,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     some = found.join(clusters, F.col("paragraph") == F.col("id")).groupBy("id", "cluster").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
     some = some.select("id", "cluster", F.col("at.doc_id").alias("in_doc"), "at.start", "at.end")
     texts = docs.join(some, F.col("doc_id") == F.col("in_doc")).select("id", "cluster", _slice(F.col("text"), F.col("start"), F.col("end")).alias("text")).dropDuplicates(["id"])
-    similar = similar_components(texts, WIDTH, PERCENT)
+    similar = similar_components(split_clusters(texts), WIDTH, PERCENT)
 
     place = F.struct("doc_id", "start")
     groups = found.groupBy("paragraph").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_doc"))

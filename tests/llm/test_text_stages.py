@@ -108,6 +108,20 @@ def test_passages_of_short_sentences_are_found(spark):
     assert [(r.doc_id, r.n_words, r.kept_doc_id) for r in passages.repeated_passages(docs).collect()] == [(1, len(passage.split()), 0)]
 
 
+def test_chained_clusters_are_split_without_losing_similar_pairs(spark):
+    """Made-up paragraphs in which each shares a few words with the next, and some are near copies."""
+    pick = random.Random(8)
+    texts = [" ".join(f"w{i * 6 + k}" for k in range(14)) for i in range(400)]
+    texts += [t.replace(f"w{i * 6 + pick.choice((0, 13))} ", "other ") for i, t in enumerate(texts[:150])]
+    rows = spark.createDataFrame([(i, 7, t) for i, t in enumerate(texts)], "id long, cluster long, text string")
+    split = passages.split_clusters(rows, 50)
+    assert max(r["count"] for r in split.groupBy("cluster").count().collect()) <= 8
+    together = {(a, b) for r in split.groupBy("cluster").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect() for a in r.ids for b in r.ids}
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(10)} for t in texts]
+    similar = [(i, 400 + i) for i in range(150) if 100 * len(sets[i] & sets[400 + i]) >= 80 * len(sets[i] | sets[400 + i])]
+    assert len(similar) > 50 and together.issuperset(similar)
+
+
 @pytest.mark.parametrize("ends", [".", '."', ""])
 def test_passages_are_found_to_their_edges_in_any_surroundings(spark, ends):
     """Passages of 51 to 60 words in sentences of 3 to 25, which begin and end in mid-sentence; also with quotes at their ends, or none."""
@@ -157,6 +171,15 @@ def test_shards_fit_their_limit(spark):
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes if "-" not in a + b)
 
 
+def test_shards_keep_rows_that_share_all_bits_and_columns_of_any_name(spark, monkeypatch):
+    """Few hash bits stand for a key that repeats so often that rows share all of them."""
+    monkeypatch.setattr(shards, "_cell", lambda bits: F.lit(0).cast("long"))
+    rows = [(i, 60, i, i * 2, str(i), -i) for i in range(50)]
+    found = shards.assign_shards(spark.createDataFrame(rows, "key long, bytes long, bits long, cell long, shard string, prefix long"), "key", "bytes", 100).collect()
+    assert sorted((r.key, r.bytes, r.bits, r.cell, r.prefix) for r in found) == [(a, b, c, d, f) for a, b, c, d, _, f in rows]
+    assert len({r.shard for r in found}) == 50
+
+
 def test_shards_are_written_whole(spark):
     for limit in (4_000, 1 << 20):
         docs = documents(spark, [*ODD, *(f"text {i} " * 40 for i in range(60))]).withColumn("bytes", F.octet_length("text"))

@@ -27,7 +27,7 @@ SLACK = 1e-6
 
 
 def quantise(vectors: DataFrame, levels: int = 256) -> DataFrame:
-    """(vec_id, vector) with components floor(levels * x), packed as 32-bit floats, which hold them exactly.
+    """(vec_id, vector) with components floor(levels * x), packed as 64-bit floats. Inner products are exact up to 2**53.
 
     Null vectors and vectors with a null, infinite or undefined component are left out; a vector
     without components has inner product 0 with all.
@@ -36,8 +36,8 @@ def quantise(vectors: DataFrame, levels: int = 256) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1)
-            values = np.floor(levels * lists.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)).astype("<f4").tobytes()
-            ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(int) * 4
+            values = np.floor(levels * lists.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)).astype("<f8").tobytes()
+            ends = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(int) * 8
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], ["vec_id", "vector"])
 
     usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -47,9 +47,9 @@ def quantise(vectors: DataFrame, levels: int = 256) -> DataFrame:
 def unpack(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones count as ending in zeros."""
     packed = column.to_pylist()
-    if all(len(v) == 4 * width for v in packed):
-        return np.frombuffer(b"".join(packed), "<f4").reshape(len(packed), width).astype(np.float64)
-    return np.stack([np.frombuffer(v.ljust(4 * width, b"\0"), "<f4") for v in packed]).astype(np.float64)
+    if all(len(v) == 8 * width for v in packed):
+        return np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), width)
+    return np.stack([np.frombuffer(v.ljust(8 * width, b"\0"), "<f8") for v in packed])
 
 
 def _distances(points: np.ndarray, extra: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOT
     chosen = [bytes(r.vector) for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
     if not chosen:
         return vectors.sparkSession.createDataFrame([], schema)
-    width = vectors.agg(F.max(F.octet_length("vector"))).first()[0] // 4
+    width = vectors.agg(F.max(F.octet_length("vector"))).first()[0] // 8
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,3 +47,10 @@ def test_search_is_exact(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == want
+
+
+def test_search_is_exact_for_large_components(spark):
+    rows = [(0, [100_000.123]), (1, [100_000.123]), (2, [-3.0])]
+    vectors = neighbours.quantise(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = neighbours.search(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 25_600_031**2), (2, 25_600_031 * -768)]

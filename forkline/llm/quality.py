@@ -2,7 +2,8 @@
 
 Words are runs of characters other than ASCII white space. A base rule drops texts of under ten words
 and texts in which more than a fifth of the words lie in five-word runs that occur again. The rest of
-the verdict is the table RULES: each measure must lie within its bounds.
+the verdict is the table RULES: each measure must lie within its bounds. A rule that rests on words of
+certain languages names them, and says nothing about texts in others or without a known language.
 """
 
 from __future__ import annotations
@@ -32,12 +33,13 @@ class Rule(NamedTuple):
     measure: str
     least: float | None
     most: float | None
+    langs: tuple[str, ...] = ()  # codes of the languages that the rule holds for; all, if none is named
 
 
 RULES = (
     Rule("mean_word_chars", 2.0, 14.0),
     Rule("symbols_per_word", None, 0.1),
-    Rule("stop_word_share", 0.02, None),
+    Rule("stop_word_share", 0.02, None, ("en", "de", "fr", "es")),
     Rule("dup_line_share", None, 0.4),
     Rule("digit_share", None, 0.5),
     Rule("ellipsis_line_share", None, 0.3),
@@ -94,24 +96,27 @@ def measure(docs: DataFrame) -> DataFrame:
     }).drop("_words", "_hashes", "_lines", "_digits")
 
 
-def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
-    """True where every measure lies within its bounds."""
+def verdict(rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> Column:
+    """True where every measure lies within its bounds. lang is a code such as `en` or `en-GB`; null is no known language."""
+    language = F.lower(F.substring_index(F.lit(None).cast("string") if lang is None else lang, "-", 1))
     passed = F.lit(True)
     for rule in rules:
-        passed = passed & F.lit(True if rule.least is None else F.col(rule.measure) >= rule.least)
-        passed = passed & F.lit(True if rule.most is None else F.col(rule.measure) <= rule.most)
+        within = F.lit(True if rule.least is None else F.col(rule.measure) >= rule.least)
+        within = within & F.lit(True if rule.most is None else F.col(rule.measure) <= rule.most)
+        passed = passed & (within | ~F.coalesce(language.isin(*rule.langs), F.lit(False)) if rule.langs else within)
     return passed
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The measures of each document with `base_failed` and `kept`."""
+    """The measures of each document with `base_failed` and `kept`. The language is that of the column `lang`, if there is one."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return measure(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules, F.col("lang") if "lang" in docs.columns else None))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, measures and verdict for every document."""
-    return judge(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    """Counts, verdict and measures for every document."""
+    judged = judge(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *(rule.measure for rule in RULES))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -120,5 +125,6 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     The row number keeps Spark from moving the filter below the projection, where it would work out
     the measures again for every word.
     """
-    judged = judge(docs.select(F.struct(*docs.columns).alias("_row"), "text"), rules).withColumn("_at", F.monotonically_increasing_id())
+    lang = [name for name in docs.columns if name == "lang"]
+    judged = judge(docs.select(F.struct(*docs.columns).alias("_row"), "text", *lang), rules).withColumn("_at", F.monotonically_increasing_id())
     return judged.where("kept and _at >= 0").select("_row.*")

@@ -79,14 +79,18 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = 0, chunk_chars: i
 
 
 def write_archives(pages: DataFrame, path: str, **options) -> None:
-    """Write pages as gzip-compressed archives, one for each partition, into a new folder."""
+    """Write pages as archives, one for each partition, into a new folder.
+
+    They are not compressed: WARC readers expect each record compressed by itself, which Spark's writers
+    cannot do, and Spark can read plain archives in parts.
+    """
     records = archive_records(pages, **options)
     # The writer ends each row with a line feed, which is the last character of a record.
-    records.select(F.expr("left(value, length(value) - 1)").alias("value")).write.option("compression", "gzip").text(path)
+    records.select(F.expr("left(value, length(value) - 1)").alias("value")).write.text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The chunk table of the archives in a folder: a row for each record or continuation, with its part of the payload."""
+    """The chunk table of the archives that write_archives wrote to a folder: a row for each record or continuation, with its part of the payload."""
     rows = spark.read.option("lineSep", VERSION).text(path).where("value <> ''").withColumn("head", F.substring_index("value", END, 1))
     rows = rows.withColumn("block", F.expr(f"substring(value, length(head) + {len(END) + 1}, length(value) - length(head) - {2 * len(END)})"))
     head = lambda key: F.nullif(F.regexp_extract(F.concat(F.lit("\r\n"), "head"), rf"\r\n{key}: ([^\r]*)", 1), F.lit(""))

@@ -5,7 +5,7 @@ split pattern never matches across the start of such a word, so words can be enc
 Blocks of documents number their distinct words: a text becomes a compact list of word numbers in text
 order, and each word leaves a block once however often it occurs there. The words of all blocks are
 made distinct by a shuffle, encoded, joined back to the blocks, and put in the places that the numbers
-give.
+give. Texts are written once, bucketed by block, and stay where they are: only words and ids are shuffled.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.llm.tables import read_table, stored
+from forkline.llm.tables import read_table, stored_by
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space as the split pattern has it; Python's own \\s holds four control characters more.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 WORD_END = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
-#: A block ends with the document that brings it to so many distinct words.
-BLOCK_WORDS = 400_000
-#: Words are shuffled by the hash of the whole word, so words that begin alike are spread too. Each task holds the distinct words of one bucket at a time.
-BUCKETS = 512
+#: A block ends with the document that brings it to so many distinct words or characters.
+BLOCK_WORDS, BLOCK_CHARS = 400_000, 1 << 26
+#: Words are shuffled by the hash of the whole word, so words that begin alike are spread too. Each task holds the distinct
+#: words of one bucket at a time. There is a bucket for every so many bytes of text, within these bounds.
+BUCKET_BYTES, BUCKETS = 1 << 24, (512, 1 << 16)
+#: Bytes of text for each part of the stored texts, of which Spark allows so many.
+PART_BYTES, PARTS = 1 << 25, 100_000
 #: Longer texts are cut into words in parts of about so many characters.
 PART_CHARS = 1 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -107,33 +110,36 @@ def _rows(block: list, bucket: list, doc_id: list, packed: list) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip((block, bucket, doc_id, packed), PACKED_SCHEMA, strict=True)], schema=PACKED_SCHEMA)
 
 
-def number_words(docs: DataFrame) -> DataFrame:
+def number_words(docs: DataFrame, buckets: int = BUCKETS[0]) -> DataFrame:
     """Rows of two kinds: a block's distinct words with their numbers, one row for each hash bucket; and texts as word numbers, with no bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         numbers: defaultdict[str, int] = defaultdict()
         numbers.default_factory = numbers.__len__
+        n_chars = 0
 
         def words() -> Iterator[pa.RecordBatch]:
             held = [word.encode() for word in numbers]
             order = np.array(sorted(range(len(held)), key=held.__getitem__), np.int64)
-            buckets = np.fromiter((zlib.crc32(word) % BUCKETS for word in held), np.int64, len(held))
-            order = order[np.argsort(buckets[order], kind="stable")]
-            parts = np.split(order, np.flatnonzero(np.diff(buckets[order])) + 1) if held else []
-            yield _rows([block] * len(parts), [int(buckets[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])
+            places = np.fromiter((zlib.crc32(word) % buckets for word in held), np.int64, len(held))
+            order = order[np.argsort(places[order], kind="stable")]
+            parts = np.split(order, np.flatnonzero(np.diff(places[order])) + 1) if held else []
+            yield _rows([block] * len(parts), [int(places[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])
 
         for batch in batches:
             ids, packed, blocks = [], [], []
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                known = len(numbers)
-                found = [np.fromiter(map(numbers.__getitem__, part), np.uint32, len(part)) for part in split_words(text.as_py() or "")]
+                known, text = len(numbers), text.as_py() or ""
+                found = [np.fromiter(map(numbers.__getitem__, part), np.uint32, len(part)) for part in split_words(text)]
+                n_chars += len(text)
                 ids.append(doc_id.as_py())
                 packed.append(pack_text(np.concatenate(found), known))
                 blocks.append(block)
-                if len(numbers) >= BLOCK_WORDS:
+                if len(numbers) >= BLOCK_WORDS or n_chars >= BLOCK_CHARS:
                     yield from words()
                     numbers.clear()
+                    n_chars = 0
                     block += 1
             yield _rows(blocks, [None] * len(ids), ids, packed)
         yield from words()
@@ -168,37 +174,34 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = PATTE
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """(doc_id, ids) for every row of docs. Null and empty texts have no ids; rows that repeat stay apart."""
-    numbered = stored(number_words(docs), "bpe-words")
-    encoded = encode_words(numbered.where("bucket is not null"), ranks, pattern)
-    rows = encoded.unionByName(numbered.where("bucket is null")).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("bucket"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block's words come first, then its documents."""
-        block, held, table, starts, sizes = None, [], None, None, None
-        for batch in batches:
-            doc_ids, values, ends = [], [], [0]
-            for at, (number, bucket) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-                if number != block:
-                    block, held, table = number, [], None
-                if bucket is not None:
-                    held.append(batch.column(3)[at].as_py())
-                    continue
-                if table is None:
-                    table, starts, sizes = _lookup(held)
-                    held = []
-                words = unpack_text(batch.column(3)[at].as_py())
-                n = sizes[words]
-                first = np.repeat(starts[words] - (np.cumsum(n) - n), n)
-                values.append(table[first + np.arange(len(first))])
-                doc_ids.append(batch.column(2)[at].as_py())
-                ends.append(ends[-1] + len(first))
-                if ends[-1] > 1 << 22:
-                    yield _ids(doc_ids, values, ends)
-                    doc_ids, values, ends = [], [], [0]
-            yield _ids(doc_ids, values, ends)
-
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+    """(doc_id, ids) for every row of docs. Null and empty texts have no ids; rows that repeat stay apart.
+
+    docs is read twice, first for its size, from which the numbers of buckets and parts follow.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    least, most = BUCKETS
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    numbered = stored_by(number_words(docs, min(most, max(least, size // BUCKET_BYTES))), "block", min(PARTS, parts), "bpe-words")
+    encoded = encode_words(numbered.where("bucket is not null"), ranks, pattern).select("block", "packed")
+    texts = numbered.where("bucket is null").select("block", "doc_id", "packed")
+
+    def place(texts: pa.Table, words: pa.Table) -> pa.Table:
+        """The ids of a block's texts, in batches of a few million."""
+        table, starts, sizes = _lookup(words["packed"].to_pylist())
+        batches, doc_ids, values, ends = [], [], [], [0]
+        for doc_id, packed in zip(texts["doc_id"].to_pylist(), texts["packed"], strict=True):
+            found = unpack_text(packed.as_py())
+            n = sizes[found]
+            first = np.repeat(starts[found] - (np.cumsum(n) - n), n)
+            values.append(table[first + np.arange(len(first))])
+            doc_ids.append(doc_id)
+            ends.append(ends[-1] + len(first))
+            if ends[-1] > 1 << 22:
+                batches.append(_ids(doc_ids, values, ends))
+                doc_ids, values, ends = [], [], [0]
+        return pa.Table.from_batches([*batches, _ids(doc_ids, values, ends)])
+
+    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
 
 
 def _lookup(held: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,6 +22,19 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
+    """Like stored, with the rows bucketed by a key, so that a later grouping or join by it leaves them in place.
+
+    Spark writes buckets to named tables only. The name is taken out of the catalog at once; the files stay.
+    """
+    path = new_workspace(rows.sparkSession, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    rows.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(name)
+    table = rows.sparkSession.read.table(name)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+    return table
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where null equals null, keeping the left side's keys."""
     renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})

@@ -30,16 +30,26 @@ def test_quality_counts_match_plain_counting(spark):
         words = WORDS.findall(text or "")
         runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
         repeated = {j for i in range(len(words) - 4) if runs[tuple(words[i : i + 5])] > 1 for j in range(i, i + 5)}
-        return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(repeated)
+        lines = [line for line in (text or "").split("\n") if WORDS.search(line)]
+        return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated)
 
-    rows = quality.judge(documents(spark, ODD)).collect()
-    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_repeat_words) for r in rows} == {i: count(t) for i, t in enumerate(ODD)}
+    texts = [*ODD, "a b\n\na b\n \na b \n \na b", "\n\n"]
+    rows = quality.judge(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows} == {i: count(t) for i, t in enumerate(texts)}
     # Running text in capitals throughout is not kept: its stop words do not count.
     assert {r.doc_id for r in rows if r.kept} == {4, 5}
     kept = quality.keep_good(documents(spark, ODD))
     assert kept.columns == [c.split()[0] for c in DOCS.split(", ")] and kept.count() == 2
 
 
+def test_rules_hold_for_the_languages_that_they_name(spark):
+    text = "Вчера вечером мы долго гуляли вдоль реки, говорили о новых книгах и совсем забыли про ужин."
+    rows = [(i, text, lang) for i, lang in enumerate(["ru", None, "", "en", "en-GB", "FR"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {0, 1, 2}
+    assert quality.keep_good(docs.drop("lang")).count() == 6 and quality.keep_good(docs.limit(0)).count() == 0
+
+
 def test_licences_match_despite_case_punctuation_and_copyright_lines(spark):
     mit = licences.KNOWN["MIT"][0]
     texts = [mit.upper().replace(",", " ,"), "Copyright (c) 2020 A. Person\n" + mit, "Some text.\nReleased under the MIT licence!\nMore.", "MIT is a school.", None, ""]
@@ -204,3 +214,28 @@ def test_bpe_round_trip_equals_the_library(spark):
     whole = tiktoken.Encoding("whole", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in bpe.decode(bpe.encode(documents(spark, ODD), ranks), ranks).collect():
         assert row.ids == whole.encode_ordinary(ODD[row.doc_id] or "") and bytes(row.decoded).decode() == (ODD[row.doc_id] or "")
+
+
+def test_bpe_joins_long_texts_and_several_blocks(spark, monkeypatch):
+    import os
+
+    import tiktoken
+
+    monkeypatch.setattr(bpe, "BLOCK_WORDS", 40)
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 500)
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS))
+    whole = tiktoken.Encoding("whole", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["it's", "ten ", "\n\nno", "é", str(rng.randrange(999))]) for _ in range(rng.randrange(60))) for _ in range(60)]
+    texts += ["again and again " * (bpe.PART_CHARS // 12), *texts[:9], None]
+    docs = documents(spark, texts).coalesce(2)
+    assert bpe.number_words(docs).select("block").distinct().count() > 9
+    found = {r.doc_id: r.ids for r in bpe.encode(docs, ranks).collect()}
+    assert found == {i: whole.encode_ordinary(t or "") for i, t in enumerate(texts)}
+    assert bpe.encode(docs.limit(0), ranks).count() == 0
+
+
+def test_encoding_leaves_texts_in_place(spark):
+    """Words and their ids are shuffled, texts are not, and no table name stays behind."""
+    plan = bpe.encode(documents(spark, ODD), {bytes([i]): i for i in range(256)})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and not spark.catalog.listTables()

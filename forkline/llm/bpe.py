@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -76,18 +77,6 @@ def unpack(packed: bytes) -> tuple[np.ndarray, bytes]:
     return np.ascontiguousarray(np.frombuffer(held, np.uint8, end - 8, 8).reshape(4, -1).T).view("<u4").ravel(), held[end:]
 
 
-def pack_list(numbers: np.ndarray, items: list[bytes]) -> bytes:
-    """Numbers and an item for each."""
-    return pack(np.concatenate((numbers, [len(item) for item in items])), b"".join(items))
-
-
-def unpack_list(packed: bytes) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """Numbers, sizes of the items, and the items in a row."""
-    held, data = unpack(packed)
-    numbers, sizes = held.reshape(2, -1).astype(np.int64)
-    return numbers, sizes, data
-
-
 def pack_text(places: np.ndarray, known: int) -> bytes:
     """A text as word numbers, with 0 for each word that is new to a block of so many known words: new words are numbered as they come."""
     places = places.astype(np.int64)
@@ -102,6 +91,8 @@ def unpack_text(packed: bytes) -> np.ndarray:
     return places
 
 
+#: Instead of a bucket, in the row that gives the numbers of a block's words in the order of their rows.
+ORDER = -1
 PACKED = "block long, bucket int, doc_id long, packed binary"
 PACKED_SCHEMA = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_id", pa.int64()), ("packed", pa.binary())])
 
@@ -111,7 +102,7 @@ def _rows(block: list, bucket: list, doc_id: list, packed: list) -> pa.RecordBat
 
 
 def number_words(docs: DataFrame, buckets: int = BUCKETS[0]) -> DataFrame:
-    """Rows of two kinds: a block's distinct words with their numbers, one row for each hash bucket; and texts as word numbers, with no bucket."""
+    """Rows of three kinds: a block's distinct words, one row for each hash bucket; their numbers, with ORDER as bucket; and texts as word numbers, with no bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -125,7 +116,9 @@ def number_words(docs: DataFrame, buckets: int = BUCKETS[0]) -> DataFrame:
             places = np.fromiter((zlib.crc32(word) % buckets for word in held), np.int64, len(held))
             order = order[np.argsort(places[order], kind="stable")]
             parts = np.split(order, np.flatnonzero(np.diff(places[order])) + 1) if held else []
-            yield _rows([block] * len(parts), [int(places[part[0]]) for part in parts], [None] * len(parts), [pack_list(part, [held[i] for i in part]) for part in parts])
+            packed = [pack(np.array([len(held[i]) for i in part]), b"".join([held[i] for i in part])) for part in parts]
+            n = len(parts) + 1
+            yield _rows([block] * n, [ORDER, *(int(places[part[0]]) for part in parts)], [None] * n, [pack(order), *packed])
 
         for batch in batches:
             ids, packed, blocks = [], [], []
@@ -158,8 +151,8 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = PATTE
             for bucket, packed in zip(batch.column(1).to_pylist(), batch.column(3), strict=True):
                 if bucket != current:
                     current, known = bucket, {}
-                numbers, sizes, data = unpack_list(packed.as_py())
-                ends, ids = np.cumsum(sizes).tolist(), []
+                sizes, data = unpack(packed.as_py())
+                ends, ids = np.cumsum(sizes, dtype=np.int64).tolist(), []
                 for start, end in zip([0, *ends], ends, strict=False):
                     word = data[start:end]
                     if (found := known.get(word)) is None:
@@ -167,7 +160,7 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = PATTE
                     ids.append(found)
                 lengths = np.array([len(item) // 4 for item in ids], np.int64)
                 planes = np.frombuffer(b"".join(ids), np.uint8).reshape(-1, 4)[:, :3].T.tobytes()
-                out.append(pack(np.concatenate((numbers, lengths)), planes))
+                out.append(pack(lengths, planes))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], schema=PACKED_SCHEMA)
 
     return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, PACKED)
@@ -182,12 +175,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     least, most = BUCKETS
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = stored_by(number_words(docs, min(most, max(least, size // BUCKET_BYTES))), "block", min(PARTS, parts), "bpe-words")
-    encoded = encode_words(numbered.where("bucket is not null"), ranks, pattern).select("block", "packed")
-    texts = numbered.where("bucket is null").select("block", "doc_id", "packed")
+    encoded = encode_words(numbered.where(F.col("bucket") > ORDER), ranks, pattern).select("block", "bucket", "packed")
+    texts = numbered.where(F.coalesce("bucket", F.lit(ORDER)) == ORDER).select("block", "bucket", "doc_id", "packed")
 
     def place(texts: pa.Table, words: pa.Table) -> pa.Table:
         """The ids of a block's texts, in batches of a few million."""
-        table, starts, sizes = _lookup(words["packed"].to_pylist())
+        order = texts.filter(pc.is_valid(texts["bucket"]))["packed"][0].as_py()
+        texts = texts.filter(pc.is_null(texts["bucket"]))
+        table, starts, sizes = _lookup(order, words.sort_by("bucket")["packed"].to_pylist())
         batches, doc_ids, values, ends = [], [], [], [0]
         for doc_id, packed in zip(texts["doc_id"].to_pylist(), texts["packed"], strict=True):
             found = unpack_text(packed.as_py())
@@ -204,18 +199,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(place, "doc_id long, ids array<int>")
 
 
-def _lookup(held: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lookup(order: bytes, held: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of a block's words, and where those of each word number start and how many they are."""
-    numbers, lengths, ids = [], [], []
+    lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for packed in held:
-        places, sizes, data = unpack_list(packed)
+        sizes, data = unpack(packed)
         planes = np.frombuffer(data, np.uint8).reshape(3, -1).astype(np.int32)
-        numbers.append(places)
-        lengths.append(sizes)
+        lengths.append(sizes.astype(np.int64))
         ids.append(planes[0] | planes[1] << 8 | planes[2] << 16)
-    if not held:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places, counts = np.concatenate(numbers), np.concatenate(lengths)
+    places, counts = unpack(order)[0], np.concatenate(lengths)
     starts, sizes = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
     starts[places], sizes[places] = np.cumsum(counts) - counts, counts
     return np.concatenate(ids), starts, sizes

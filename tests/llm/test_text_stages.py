@@ -201,7 +201,7 @@ def test_shards_are_written_whole(spark):
 
 def test_words_that_begin_alike_are_spread(spark):
     docs = documents(spark, [" ".join(f"https://example.org/{i}" for i in range(5_000))])
-    sizes = [len(bpe.unpack_list(bytes(r.packed))[0]) for r in bpe.number_words(docs).where("bucket is not null").collect()]
+    sizes = [len(bpe.unpack(bytes(r.packed))[0]) for r in bpe.number_words(docs).where(F.col("bucket") > bpe.ORDER).collect()]
     assert sum(sizes) == 5_000 and max(sizes) < 50
 
 

@@ -42,6 +42,8 @@ BUCKET_BYTES, BUCKETS = 1 << 24, (512, 1 << 16)
 PART_BYTES, PARTS = 1 << 25, 100_000
 #: Longer texts are cut into words in parts of about so many characters.
 PART_CHARS = 1 << 20
+#: Ids leave a task in batches of about so many; a longer text comes alone.
+BATCH_IDS = 1 << 20
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -179,7 +181,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
     texts = numbered.where(F.coalesce("bucket", F.lit(ORDER)) == ORDER).select("block", "bucket", "doc_id", "packed")
 
     def place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        """The ids of a block's texts, in batches of a few million."""
+        """The ids of a block's texts, in batches."""
         order = texts.filter(pc.is_valid(texts["bucket"]))["packed"][0].as_py()
         texts = texts.filter(pc.is_null(texts["bucket"]))
         table, starts, sizes = _lookup(order, words.sort_by("bucket")["packed"].to_pylist())
@@ -191,7 +193,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             values.append(table[first + np.arange(len(first))])
             doc_ids.append(doc_id)
             ends.append(ends[-1] + len(first))
-            if ends[-1] > 1 << 22:
+            if ends[-1] > BATCH_IDS:
                 batches.append(_ids(doc_ids, values, ends))
                 doc_ids, values, ends = [], [], [0]
         return pa.Table.from_batches([*batches, _ids(doc_ids, values, ends)])
@@ -224,8 +226,12 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+            ends = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(ends // BATCH_IDS)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows], strict=True):
+                some = batch.slice(start, end - start)
+                decoded = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) for ids in some.column(1)]
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from forkline import schemas
 from forkline.functions.documents import to_envelope
-from forkline.operators.incremental import changes_after, last_position
+from forkline.operators.incremental import changes_after, last_position, number_runs
+from forkline.operators.latest import distinct_versions
 from forkline.operators.merge import upsert
 from forkline.session import new_workspace
 from forkline.sources import Sources
@@ -126,15 +127,38 @@ def stage_documents(wh: Warehouse, collection: str, docs: DataFrame, limit: int
         return False
     if cur is not None and cur.last_ts is not None:
         pos = max((cur.last_ts, cur.last_key or ""), pos)
-    env = to_envelope(batch, collection).withColumn("load_gen", F.lit(wh.stamp()))
-    if wh.gen("stg_deletes") and collection != "restaurants":
-        env = without_deleted(env, wh.read("stg_deletes"), collection, "object_id")
-    merged = upsert(wh.read(table), env, ["object_id"], order_by="update_ts")
-    g = wh.write(table, merged)
+    g = _merge_envelopes(wh, collection, to_envelope(batch, collection).withColumn("load_gen", F.lit(wh.stamp())))
     wh.commit("stg", collection, Cursor(last_ts=pos[0], last_key=pos[1]), {table: g})
     return True
 
 
+def _merge_envelopes(wh: Warehouse, collection: str, env: DataFrame) -> int:
+    table = f"stg_{collection}"
+    if wh.gen("stg_deletes") and collection != "restaurants":
+        env = without_deleted(env, wh.read("stg_deletes"), collection, "object_id")
+    return wh.write(table, upsert(wh.read(table), env, ["object_id"], order_by="update_ts"))
+
+
+def stage_document_runs(wh: Warehouse, collection: str, docs: DataFrame, limit: int) -> int:
+    """Stage all documents after the cursor in runs of `limit` versions, oldest first; how many runs loaded rows.
+
+    Table and cursors end as after that many calls of `stage_documents` with this limit, and each run
+    has its own entry in the cursor log. But the feed is sorted once and the table written once for all
+    runs, so the work grows with the feed and not with feed times runs.
+    """
+    versions = distinct_versions(changes_after(docs, wh.cursor("stg", collection)), ["_id", "update_ts"])
+    env = number_runs(to_envelope(versions, collection), limit, key="object_id")
+    # One row per run reaches the driver, as many as the cursor log gains.
+    ends = env.groupBy("run").agg(F.max(F.struct("update_ts", "object_id")).alias("end")).orderBy("run").collect()
+    if not ends:
+        return 0
+    g = _merge_envelopes(wh, collection, env.withColumn("load_gen", F.lit(wh.seq) + F.col("run")))
+    with wh.grouped_commits():
+        for run in ends:
+            wh.commit("stg", collection, Cursor(last_ts=run.end.update_ts, last_key=run.end.object_id), {f"stg_{collection}": g})
+    return len(ends)
+
+
 def stage_all(wh: Warehouse, sources) -> None:
     """Every staging load, in the order the star schema needs them."""
     has = getattr(sources, "has", lambda name: True)
@@ -234,9 +258,8 @@ def cursor_positions_job(spark, source_dir):
 def catch_up_document_batches(wh: Warehouse, order_docs: DataFrame, limit: int = 1000) -> DataFrame:
     """Repeat capped order staging runs until one loads nothing; tag rows with the run that wrote them."""
     first_seq = wh.seq
-    runs = 0
-    while stage_documents(wh, "orders", order_docs, limit=limit):
-        runs += 1
+    while stage_document_runs(wh, "orders", order_docs, limit):
+        pass
     t = wh.read("stg_orders")
     return t.select("object_id", "update_ts", (F.col("load_gen") - F.lit(first_seq)).cast("int").alias("loaded_in_run"))
 

@@ -9,7 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from forkline.plans import changes, rebuild, replay, star
+from forkline.plans import changes, rebuild, replay, staging, star
 from forkline.plans import refresh as rf
 from forkline.session import new_workspace
 from forkline.sources import Sources
@@ -124,6 +124,20 @@ def test_empty_run_changes_nothing(spark):
     assert (wh.seq, {k: list(v) for k, v in wh.committed.items()}) == before
 
 
+def test_catching_up_writes_once_and_logs_every_run(spark):
+    docs = sources(spark, orders=[order(oid("d4", n % 4), f"2022-05-0{1 + n // 3}", "2022-05-01", None, None, "OPEN")
+                                  for n in [*range(9), 0, 5]]).order_docs.repartition(3)
+    single, wh = (staging._warehouse(spark, "runs") for _ in range(2))
+    while staging.stage_documents(single, "orders", docs, limit=2):
+        pass
+    got = staging.catch_up_document_batches(wh, docs, limit=2)
+    assert rows(wh.read("stg_orders")) == rows(single.read("stg_orders"))
+    assert rows(got.select("loaded_in_run")) == rows(single.read("stg_orders").select("load_gen"))
+    position = ["seq", "workflow_key", "last_ts", "last_key"]
+    assert rows(wh.log().select(position)) == rows(single.log().select(position)) and wh.seq == 5
+    assert wh.gen("stg_orders") == 1, "the table is written once, not once per run"
+
+
 def test_daily_replay_keeps_late_committed_events(spark):
     sc = _scenario(spark)
     # Event 9 belongs to day one but was committed after the day-two events (larger id).

@@ -239,10 +239,10 @@ def split_clusters(texts: DataFrame, largest: int = BLOCK) -> DataFrame:
 
     texts = stored(texts, "passage-texts")
     large = texts.groupBy("cluster").count().where(F.col("count") > largest).select("cluster")
-    held = stored(texts.join(large, "cluster", "left_semi").select("id", "text").mapInArrow(shingles, "id long, few long, shingle long"), "passage-shingles")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    held = texts.join(large, "cluster", "left_semi").select("id", "text").mapInArrow(shingles, "id long, few long, shingle long")
+    held = held.withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
-    rare = held.join(counts, "shingle").withColumn("rank", rank).where("rank <= few and n > 1").select("id", F.col("shingle").alias("cluster"))
+    rare = held.withColumn("rank", rank).where("rank <= few and n > 1").select("id", F.col("shingle").alias("cluster"))
     return texts.join(large, "cluster", "left_anti").select("id", "cluster", "text").unionByName(texts.drop("cluster").join(rare, "id").select("id", "cluster", "text"))
 
 

@@ -132,6 +132,12 @@ def test_chained_clusters_are_split_without_losing_similar_pairs(spark):
     assert len(similar) > 50 and together.issuperset(similar)
 
 
+def test_shingles_are_counted_without_a_join(spark, capsys):
+    rows = spark.createDataFrame([(i, 7, f"{PROSE} {i}") for i in range(6)], "id long, cluster long, text string")
+    passages.split_clusters(rows, 5).explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Join [shingle" in line]
+
+
 @pytest.mark.parametrize("ends", [".", '."', ""])
 def test_passages_are_found_to_their_edges_in_any_surroundings(spark, ends):
     """Passages of 51 to 60 words in sentences of 3 to 25, which begin and end in mid-sentence; also with quotes at their ends, or none."""

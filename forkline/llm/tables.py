@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,29 @@ from forkline.session import new_workspace
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each write in this block when the write ends. What is written is read back, so nothing needs them any more."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back, so that a lost executor costs no earlier work."""
     path = new_workspace(rows.sparkSession, label)
-    rows.write.option("compression", "zstd").parquet(path)
+    with shuffles_freed(rows.sparkSession):
+        rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -29,7 +45,8 @@ def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
     """
     path = new_workspace(rows.sparkSession, label)
     name = path.rsplit("/", 1)[1].replace("-", "_")
-    rows.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(name)
+    with shuffles_freed(rows.sparkSession):
+        rows.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(name)
     table = rows.sparkSession.read.table(name)
     rows.sparkSession.sql(f"DROP TABLE {name}")
     return table

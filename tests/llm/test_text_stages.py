@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forkline.llm import bpe, duplicates, licences, mixing, passages, quality, shards
 from forkline.llm.similar import connected_components
+from forkline.llm.tables import stored
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = " ".join(f"The {a} {b} went to the {c} and it was {a}{c} for {b}." for a, b, c in zip("abcdefghij", "klmnopqrst", "uvwxyzabcd", strict=True))
@@ -161,6 +163,18 @@ def test_passages_are_found_to_their_edges_in_any_surroundings(spark, ends):
         assert copy in text and r.n_words == len(text.split()) <= len(copy.split()) * 9 / 8
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before = shuffles()
+    rows = stored(spark.range(1_000).repartition(4, "id"), "free-shuffles")
+    end = time.monotonic() + 5  # Spark removes them in the background
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert rows.count() == 1_000
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(["w"] * (1 + i % 50)) for i in range(900)] + [None]
     docs = documents(spark, texts, (None, "a", "b", "b", "b", "b", "b", "b", "b"))

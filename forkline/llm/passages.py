@@ -125,9 +125,28 @@ def choose_runs(docs: DataFrame) -> DataFrame:
 
 
 def _held_earlier(runs: DataFrame) -> DataFrame:
-    """(run, kept_doc_id) of the runs that several documents hold."""
-    held = runs.groupBy("run").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last_doc"))
-    return held.where("kept_doc_id <> last_doc").select("run", "kept_doc_id")
+    """(doc_id, word, start, end, kept_doc_id) of the runs that an earlier document holds, in one pass over runs sorted by hash and document.
+
+    The first row of a hash names the document that keeps it, so runs are shuffled once and need no join.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, keeper = None, None
+        for batch in batches:
+            hashes, doc = (batch.column(i).to_numpy() for i in range(2))
+            if not len(hashes):
+                continue
+            begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            kept = doc[begins]
+            if hashes[0] == last:
+                kept[0] = keeper
+            last, keeper = hashes[-1], kept[-1]
+            kept = np.repeat(kept, np.diff(np.append(begins, len(hashes))))
+            later = pa.array(np.flatnonzero(doc != kept))
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(later) for i in range(1, 5)), pa.array(kept).take(later)], ["doc_id", "word", "start", "end", "kept_doc_id"])
+
+    rows = runs.select("run", "doc_id", "word", "start", "end").repartition("run").sortWithinPartitions("run", "doc_id")
+    return rows.mapInArrow(run, "doc_id long, word long, start long, end long, kept_doc_id long")
 
 
 def _repeated(runs: DataFrame) -> DataFrame:
@@ -175,10 +194,9 @@ def copied_runs(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *map(pa.array, columns)], ["doc_id", "word", "start", "end", "run"])
 
     places = _repeated(choose_runs(docs)).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("word").alias("places"))
-    some = docs.join(places, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "places")
-    runs = stored(some.mapInArrow(run, "doc_id long, word long, start long, end long, run long"), "passage-runs")
-    again = runs.join(_held_earlier(runs), "run").where("doc_id <> kept_doc_id")
-    return again.select("doc_id", "word", F.lit(RUN).cast("long").alias("n_words"), "start", "end", "kept_doc_id")
+    some = docs.join(stored(places, "passage-places"), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "places")
+    runs = some.mapInArrow(run, "doc_id long, word long, start long, end long, run long")
+    return stored(_held_earlier(runs), "passage-runs").select("doc_id", "word", F.lit(RUN).cast("long").alias("n_words"), "start", "end", "kept_doc_id")
 
 
 def share_bands(docs: DataFrame, bands: int | None = None) -> DataFrame:

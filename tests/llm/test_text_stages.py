@@ -163,6 +163,22 @@ def test_passages_are_found_to_their_edges_in_any_surroundings(spark, ends):
         assert copy in text and r.n_words == len(text.split()) <= len(copy.split()) * 9 / 8
 
 
+def test_copied_runs_name_their_first_document_without_a_join(spark, capsys):
+    """Made-up texts that share one passage, also when the rows of a run come in several batches."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = documents(spark, [f"a{i} {passage} b{i}" for i in range(9)]).select("doc_id", "text")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4")
+    try:
+        rows = passages.copied_runs(docs).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.doc_id, r.word, r.kept_doc_id) for r in rows) == [(i, 1 + k, 0) for i in range(1, 9) for k in range(31)]
+    passages.repeated_passages(docs).explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Join [run" in line]
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     shuffles = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forkline.llm.tables import read_table, stored
+from forkline.llm.tables import Steps, read_table, stored
 from forkline.llm.words import hash_spans, mix, text_bytes, text_slices
 
 #: A block ends with the slice of texts that brings it to so many words.
@@ -48,7 +48,8 @@ ROWS = "kind string, block long, lang string, bucket long, n long, packed binary
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """One-dimensional arrays, compressed byte by byte: the upper bytes of small numbers are all zeros."""
+    """One-dimensional arrays, compressed byte by byte: the upper bytes of small numbers are all zeros. Keys are kept as differences, which are small where keys are sorted."""
+    arrays = [np.diff(a, prepend=np.uint64(0)) if a.dtype == np.uint64 else a for a in arrays]
     head = " ".join(f"{a.dtype.str} {len(a)}" for a in arrays).encode()
     planes = (np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in arrays)
     return zstandard.compress(len(head).to_bytes(4, "little") + head + b"".join(planes), 3)
@@ -61,7 +62,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     for kind, size in zip(head[::2], map(int, head[1::2]), strict=True):
         width = np.dtype(kind).itemsize
         planes = np.frombuffer(data, np.uint8, size * width, at).reshape(width, size)
-        found.append(np.ascontiguousarray(planes.T).view(kind).reshape(size))
+        array = np.ascontiguousarray(planes.T).view(kind).reshape(size)
+        found.append(np.cumsum(array, dtype=np.uint64) if array.dtype == np.uint64 else array)
         at += size * width
     return found
 
@@ -91,9 +93,9 @@ def _row(**values) -> dict:
 
 
 def _send(keys: np.ndarray, counts: np.ndarray, block: int, buckets: int) -> Iterator[dict]:
-    """A block's distinct keys, one row for each bucket."""
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
+    """A block's distinct keys, one row for each bucket, which is a range of keys."""
+    order = np.argsort(keys, kind="stable")
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         yield _row(kind="counts", block=block, bucket=int(bucket[some[0]]), packed=pack(keys[some], counts[some].astype(np.uint32)))
 
@@ -323,13 +325,15 @@ def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[D
     """
     text = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.agg(text).first()[0] // BUCKET_BYTES)
-    rows = stored(number_words(docs, buckets), "phrase-words")
-    totals = rows.where("kind = 'block'").groupBy("lang").agg(F.sum("n").alias("n"))
+    steps = Steps(docs.sparkSession)
+    rows = steps.store(number_words(docs, buckets), "phrase-words")
+    totals = stored(rows.where("kind = 'block'").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     found = None
     for width in range(1, longest + 1):
         frequent = count_phrases(rows.where("kind = 'counts'"), least)
-        rows = stored(extend_phrases(rows.where("kind = 'block'"), frequent, width, longest, buckets), f"phrases-{width}")
+        rows = steps.store(extend_phrases(rows.where("kind = 'block'"), frequent, width, longest, buckets), f"phrases-{width}")
         some = rows.where("kind = 'phrase'").select("lang", "phrase", "a", "cuts")
+        some = stored(some, "phrases-found") if width < longest else some
         found = some if found is None else found.unionByName(some)
     return found, totals
 

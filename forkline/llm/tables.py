@@ -38,6 +38,26 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """Tables of which each is made from the one before, kept like stored. When one is written, the files of the one before are removed.
+
+    What else is needed of a table must be stored by itself before the next one.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._path = spark, None
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        path = new_workspace(self._spark, label)
+        with shuffles_freed(self._spark):
+            rows.write.option("compression", "zstd").parquet(path)
+        if self._path:
+            before = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            before.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(before, True)
+        self._path = path
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
     """Like stored, with the rows bucketed by a key, so that a later grouping or join by it leaves them in place.
 

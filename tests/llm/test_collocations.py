@@ -3,10 +3,13 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from forkline.llm import collocations
+from forkline.session import checkpoint_root
 
 
 def plain_collocations(rows, least, top, longest=5):
@@ -44,3 +47,21 @@ def test_collocations_match_plain_counting(spark, monkeypatch, block):
 
 def test_empty_table_has_no_phrases(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_blocks_are_removed_once_longer_phrases_are_written(spark):
+    """Of all blocks, only the last step's files stay, and the phrases can still be read."""
+    root = Path(checkpoint_root(spark), "forkline")
+    root.mkdir(parents=True, exist_ok=True)
+    before = set(root.iterdir())
+    found = collocations.find_collocations(spark.createDataFrame([("en", "new york state")] * 9, "lang string, text string"), least=8)
+    new = {re.sub("-[0-9a-f]{12}$", "", f.name) for f in set(root.iterdir()) - before}
+    assert new == {"phrase-totals", "phrases-found", "phrases-5"}
+    assert [r.phrase for r in found.collect()] == ["new york state"]
+
+
+def test_sorted_keys_are_packed_smaller():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 100_000, dtype=np.uint64))
+    for some in (keys, keys[::-1], keys[:0]):
+        assert np.array_equal(collocations.unpack(collocations.pack(some))[0], some)
+    assert len(collocations.pack(keys)) < 7 * len(keys)

@@ -114,6 +114,7 @@ def number_words(docs: DataFrame, buckets: int = BUCKETS[0]) -> DataFrame:
 
         def words() -> Iterator[pa.RecordBatch]:
             held = [word.encode() for word in numbers]
+            numbers.clear()  # before the words are sorted and packed, which takes as much memory again
             order = np.array(sorted(range(len(held)), key=held.__getitem__), np.int64)
             places = np.fromiter((zlib.crc32(word) % buckets for word in held), np.int64, len(held))
             order = order[np.argsort(places[order], kind="stable")]
@@ -133,7 +134,6 @@ def number_words(docs: DataFrame, buckets: int = BUCKETS[0]) -> DataFrame:
                 blocks.append(block)
                 if len(numbers) >= BLOCK_WORDS or n_chars >= BLOCK_CHARS:
                     yield from words()
-                    numbers.clear()
                     n_chars = 0
                     block += 1
             yield _rows(blocks, [None] * len(ids), ids, packed)

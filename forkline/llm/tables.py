@@ -12,7 +12,9 @@ from forkline.session import new_workspace
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and return.
 WORD = r"[^\x20\x09-\x0D]+"
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings that hold while a table is written. Spark removes the shuffle files of a write when it ends: what is written is read back, so
+#: nothing needs them any more. Rows go to Python in batches of about so many bytes, or texts alone would take a good part of an executor's memory.
+WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,20 +22,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark remove the shuffle files of each write in this block when the write ends. What is written is read back, so nothing needs them any more."""
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+def settings_held(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Let the session have these settings in this block, and then those of before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back, so that a lost executor costs no earlier work."""
     path = new_workspace(rows.sparkSession, label)
-    with shuffles_freed(rows.sparkSession):
+    with settings_held(rows.sparkSession, WRITING):
         rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -49,7 +53,7 @@ class Steps:
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         path = new_workspace(self._spark, label)
-        with shuffles_freed(self._spark):
+        with settings_held(self._spark, WRITING):
             rows.write.option("compression", "zstd").parquet(path)
         if self._path:
             before = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
@@ -65,7 +69,7 @@ def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
     """
     path = new_workspace(rows.sparkSession, label)
     name = path.rsplit("/", 1)[1].replace("-", "_")
-    with shuffles_freed(rows.sparkSession):
+    with settings_held(rows.sparkSession, WRITING):
         rows.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(name)
     table = rows.sparkSession.read.table(name)
     rows.sparkSession.sql(f"DROP TABLE {name}")

@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,6 +192,16 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     assert rows.count() == 1_000
 
 
+def test_texts_go_to_python_in_small_batches(spark):
+    """So that long texts do not fill an executor's memory, however many rows a batch may have."""
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"]) for batch in batches)
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    found = [r.size for r in stored(texts.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) >= 60 << 20 and max(found) <= 10 << 20
+
+
 def test_mix_meets_its_targets(spark):
     texts = [" ".join(["w"] * (1 + i % 50)) for i in range(900)] + [None]
     docs = documents(spark, texts, (None, "a", "b", "b", "b", "b", "b", "b", "b"))

@@ -9,7 +9,8 @@ The relation is kept in blocks of one language: a block is the sequence of its w
 between pieces and for words that are in no frequent phrase any more, so joining neighbours is a step
 along an array. Of each distinct phrase a block sends its 64-bit key and count once; hash buckets add them
 up and tell every block which of its phrases are frequent. A phrase in half of all texts is one entry a
-block there, so no task gets more than its share. One block for each phrase reports it.
+block there, so no task gets more than its share. One block for each phrase reports it. Blocks are stored
+in parts by their number and stay where they are: only keys and counts are shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from forkline.llm.words import hash_spans, mix, text_bytes, text_slices
 BLOCK = 1 << 21
 #: Bytes of text for each hash bucket, so that a bucket's distinct phrases fit in a task.
 BUCKET_BYTES = 32 << 20
+#: Spark allows so many parts of a stored table.
+PARTS = 100_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE, _BREAK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -283,38 +286,26 @@ def _extend(block: Block, tables: list[np.ndarray], frequent: list[np.ndarray],
 def extend_phrases(blocks: DataFrame, frequent: DataFrame, width: int, longest: int, buckets: int) -> DataFrame:
     """Blocks with what is frequent of this width, phrases to report, and counts of phrases one word longer."""
 
-    def solve(block: int, lang: str, packed: bytes, lists: list[bytes]) -> pa.RecordBatch:
+    def solve(held: pa.Table, lists: pa.Table) -> pa.Table:
+        """A block, with the lists of its frequent phrases."""
+        block, lang, packed = (held[name][0].as_py() for name in ("block", "lang", "packed"))
         arrays = unpack(packed)
         held, tables = Block(*arrays[:6]), arrays[6:]
-        parts = [unpack(some) for some in lists]
+        parts = [unpack(some.as_py()) for some in lists["packed"]]
         merged = [np.concatenate([part[i] for part in parts]) for i in range(3)] if parts else [np.zeros(0, kind) for kind in (np.uint64, np.int64, np.uint8)]
         order = np.argsort(merged[0])
         merged = [column[order] for column in merged]
         if width > 1:
             tables += merged[:2]
         held, report, keys = _extend(held, tables, merged, width, longest)
-        rows = [_row(kind="phrase", lang=lang, phrase=phrase, a=a, cuts=[{"l": int(l), "r": int(r)} for l, r in cuts]) for phrase, a, cuts in report]
+        rows = [_row(kind="phrase", block=block, lang=lang, phrase=phrase, a=a, cuts=[{"l": int(l), "r": int(r)} for l, r in cuts]) for phrase, a, cuts in report]
         if width < longest:
             rows.append(_row(kind="block", block=block, lang=lang, packed=pack(*held, *tables)))
             rows += _send(*np.unique(keys, return_counts=True), block, buckets)
-        return pa.RecordBatch.from_pylist(rows, SCHEMA)
+        return pa.Table.from_pylist(rows, SCHEMA)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block comes before the lists of its frequent phrases."""
-        current, lists = None, []
-        for batch in batches:
-            for at, (kind, block, lang) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True)):
-                if kind == "block":
-                    if current:
-                        yield solve(*current, lists)
-                    current, lists = (block, lang, batch.column(3)[at].as_py()), []
-                else:
-                    lists.append(batch.column(3)[at].as_py())
-        if current:
-            yield solve(*current, lists)
-
-    rows = blocks.select("kind", "block", "lang", "packed").unionByName(frequent.select("kind", "block", "lang", "packed"))
-    return rows.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(run, ROWS)
+    blocks, lists = blocks.select("block", "lang", "packed"), frequent.select("block", "packed")
+    return blocks.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(solve, ROWS)
 
 
 def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -325,7 +316,7 @@ def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[D
     """
     text = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.agg(text).first()[0] // BUCKET_BYTES)
-    steps = Steps(docs.sparkSession)
+    steps = Steps(docs.sparkSession, "block", min(buckets, PARTS))
     rows = steps.store(number_words(docs, buckets), "phrase-words")
     totals = stored(rows.where("kind = 'block'").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     found = None

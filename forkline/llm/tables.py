@@ -34,46 +34,51 @@ def settings_held(spark: SparkSession, settings: dict[str, str]) -> Iterator[Non
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _write(rows: DataFrame, path: str, key: str | None = None, parts: int = 0) -> DataFrame:
+    """Write rows and read them back, bucketed by a key if one is given.
+
+    Spark writes buckets to named tables only. The name is taken out of the catalog at once; the files stay.
+    """
+    spark, writer = rows.sparkSession, rows.write.option("compression", "zstd")
+    if key is None:
+        with settings_held(spark, WRITING):
+            writer.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    with settings_held(spark, WRITING):
+        writer.format("parquet").option("path", path).bucketBy(parts, key).saveAsTable(name)
+    table = spark.read.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back, so that a lost executor costs no earlier work."""
-    path = new_workspace(rows.sparkSession, label)
-    with settings_held(rows.sparkSession, WRITING):
-        rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, new_workspace(rows.sparkSession, label))
+
+
+def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
+    """Like stored, with the rows bucketed by a key, so that a later grouping or join by it leaves them in place."""
+    return _write(rows, new_workspace(rows.sparkSession, label), key, parts)
 
 
 class Steps:
-    """Tables of which each is made from the one before, kept like stored. When one is written, the files of the one before are removed.
+    """Tables of which each is made from the one before, kept like stored_by. When one is written, the files of the one before are removed.
 
     What else is needed of a table must be stored by itself before the next one.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark, self._path = spark, None
+    def __init__(self, spark: SparkSession, key: str, parts: int) -> None:
+        self._spark, self._key, self._parts, self._path = spark, key, parts, None
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         path = new_workspace(self._spark, label)
-        with settings_held(self._spark, WRITING):
-            rows.write.option("compression", "zstd").parquet(path)
+        table = _write(rows, path, self._key, self._parts)
         if self._path:
             before = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
             before.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(before, True)
         self._path = path
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-
-def stored_by(rows: DataFrame, key: str, parts: int, label: str) -> DataFrame:
-    """Like stored, with the rows bucketed by a key, so that a later grouping or join by it leaves them in place.
-
-    Spark writes buckets to named tables only. The name is taken out of the catalog at once; the files stay.
-    """
-    path = new_workspace(rows.sparkSession, label)
-    name = path.rsplit("/", 1)[1].replace("-", "_")
-    with settings_held(rows.sparkSession, WRITING):
-        rows.write.format("parquet").option("compression", "zstd").option("path", path).bucketBy(parts, key).saveAsTable(name)
-    table = rows.sparkSession.read.table(name)
-    rows.sparkSession.sql(f"DROP TABLE {name}")
-    return table
+        return table
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

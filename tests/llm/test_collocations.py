@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from forkline.llm import collocations
+from forkline.llm.tables import stored_by
 from forkline.session import checkpoint_root
 
 
@@ -60,6 +61,15 @@ def test_blocks_are_removed_once_longer_phrases_are_written(spark):
     assert [r.phrase for r in found.collect()] == ["new york state"]
 
 
+def test_blocks_stay_in_place(spark):
+    """For each length, keys and counts are shuffled, blocks are not."""
+    docs = spark.createDataFrame([("en", "new york state")] * 9, "lang string, text string")
+    rows = stored_by(collocations.number_words(docs, 8), "block", 8, "test-blocks")
+    frequent = collocations.count_phrases(rows.where("kind = 'counts'"), 8)
+    plan = collocations.extend_phrases(rows.where("kind = 'block'"), frequent, 1, 5, 8)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["block", "bucket"]
+
+
 def test_sorted_keys_are_packed_smaller():
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 100_000, dtype=np.uint64))
     for some in (keys, keys[::-1], keys[:0]):

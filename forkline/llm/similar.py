@@ -25,15 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for each id in edges of (a, b); the component is its smallest id.
 
     Each round links every node to its neighbour's smallest neighbour, then joins the smaller neighbours
-    of every node, until every node has one edge, to a node that has no smaller neighbour. Edges are
+    of every node, until every node has one edge, to a node that has no smaller neighbour. A node that
+    only one edge leads to, from a smaller neighbour, belongs where that neighbour does: such nodes are
+    put aside after the first join, so rounds take only the few nodes between others. Edges are
     spread by their larger end, so the many edges to a component's smallest node lie in all tasks. They
     stay in tables; Spark's driver only learns whether another round is due.
     """
     by_node = lambda some: stored(_join_edges(some.repartition("a").sortWithinPartitions("a")), "components")
     edges = by_node(_join_edges(edges.where("a <> b")))
-    while _unsettled(edges):
-        further = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("further"))
-        edges = by_node(edges.join(further, F.col("b") == F.col("node"), "left").select("a", F.coalesce("further", "b").alias("b")))
+    nodes = stored(_nodes(edges).where("least is not null").select(F.col("node").alias("a"), F.col("least").alias("b"), F.expr("least <> most or above").alias("between")), "component-nodes")
+    inner = stored(edges.join(nodes.where("between"), "a", "left_semi").select("a", "b"), "components")
+    while _unsettled(inner):
+        further = inner.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("further"))
+        inner = by_node(inner.join(further, F.col("b") == F.col("node"), "left").select("a", F.coalesce("further", "b").alias("b")))
+    ends = inner.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("further"))
+    outer = nodes.where("not between").join(ends, F.col("b") == F.col("node"), "left").select("a", F.coalesce("further", "b").alias("b"))
+    edges = stored(outer.unionByName(inner), "components")
     centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(centres).distinct()
 
@@ -67,12 +74,16 @@ def _join_edges(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").mapInArrow(run, "a long, b long")
 
 
-def _unsettled(edges: DataFrame) -> bool:
-    """Whether some node has several smaller neighbours, or one that has a smaller neighbour itself."""
+def _nodes(edges: DataFrame) -> DataFrame:
+    """(node, least, most, above): the smallest and the largest of each node's smaller neighbours, and whether it has a larger one."""
     ends = edges.select(F.col("a").alias("node"), F.col("b").alias("below"), F.lit(False).alias("above"))
     ends = ends.unionByName(edges.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("below"), F.lit(True).alias("above")))
-    nodes = ends.groupBy("node").agg(F.min("below").alias("least"), F.max("below").alias("most"), F.max("above").alias("above"))
-    return bool(nodes.agg(F.max(F.expr("least <> most or (least is not null and above)"))).first()[0])
+    return ends.groupBy("node").agg(F.min("below").alias("least"), F.max("below").alias("most"), F.max("above").alias("above"))
+
+
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some node has several smaller neighbours, or one that has a smaller neighbour itself."""
+    return bool(_nodes(edges).agg(F.max(F.expr("least <> most or (least is not null and above)"))).first()[0])
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forkline.llm import bpe, duplicates, licences, mixing, passages, quality, shards
+from forkline.llm import bpe, duplicates, licences, mixing, passages, quality, shards, similar
 from forkline.llm.similar import connected_components
-from forkline.llm.tables import stored
+from forkline.llm.tables import settings_held, stored
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = " ".join(f"The {a} {b} went to the {c} and it was {a}{c} for {b}." for a, b, c in zip("abcdefghij", "klmnopqrst", "uvwxyzabcd", strict=True))
@@ -78,6 +78,23 @@ def test_components_of_chains_and_rings(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_rounds_leave_finished_components_out(spark, monkeypatch):
+    """A long chain takes several rounds; the many pairs beside it are written by the first one and with the result only."""
+    written = []
+
+    def kept(rows, label):
+        table = stored(rows, label)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar, "stored", kept)
+    with settings_held(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        edges = [(i, i + 1) for i in range(300)] + [(i, i + 1) for i in range(1_000, 9_000, 2)]
+        found = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()}
+    assert found == {**dict.fromkeys(range(301), 0), **{i: i - i % 2 for i in range(1_000, 9_000)}}
+    assert len(written) > 4 and sum(n >= 4_000 for n in written) == 3
+
+
 @pytest.mark.parametrize("block", [512, 4])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     """Also with blocks so small that a group is spread over many of them."""

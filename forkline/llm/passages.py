@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkline.llm.similar import BLOCK, connected_components, similar_components
-from forkline.llm.tables import let, read_table, stored
+from forkline.llm.tables import let, read_table, stored, stored_by
 from forkline.llm.words import Words, find_words, mix, shingle_hashes, text_bytes, text_slices
 
 #: A shorter sentence is part of the paragraph that follows it.
@@ -269,6 +269,12 @@ def _slice(text: Column, start: Column, end: Column) -> Column:
     return F.substring(text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
 
+def _by_document(docs: DataFrame) -> DataFrame:
+    """The documents in parts by doc_id. Texts are shuffled for it once; later joins by doc_id leave them in place, however many rows they are joined with."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored_by(docs.repartition(parts, "doc_id"), "doc_id", parts, "passage-documents")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage to remove: (doc_id, start, end, n_words, kept_doc_id).
 
@@ -278,8 +284,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     a doc_id with its text keep what they hold.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    clusters = _cluster_paragraphs(docs)
+    return _find_passages(_by_document(docs), clusters)
+
+
+def _cluster_paragraphs(docs: DataFrame) -> DataFrame:
+    """(id, cluster) of paragraphs that may be alike."""
+    return connected_components(share_bands(docs)).withColumnRenamed("component", "cluster")
+
+
+def _find_passages(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What repeated_passages returns, for documents in parts by doc_id."""
     found = stored(find_paragraphs(docs), "passage-paragraphs")
-    clusters = connected_components(share_bands(docs)).withColumnRenamed("component", "cluster")
     some = found.join(clusters, F.col("paragraph") == F.col("id")).groupBy("id", "cluster").agg(F.min(F.struct("doc_id", "start", "end")).alias("at"))
     some = some.select("id", "cluster", F.col("at.doc_id").alias("in_doc"), "at.start", "at.end")
     texts = docs.join(some, F.col("doc_id") == F.col("in_doc")).select("id", "cluster", _slice(F.col("text"), F.col("start"), F.col("end")).alias("text")).dropDuplicates(["id"])
@@ -308,7 +324,9 @@ def passage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_passages(docs: DataFrame) -> DataFrame:
     """The documents without their repeated passages, with the columns they came with. n_chars, if there, is counted anew."""
-    spans = repeated_passages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    clusters = _cluster_paragraphs(docs)
+    docs = _by_document(docs)
+    spans = _find_passages(docs.select(F.col("doc_id").cast("long"), "text"), clusters).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
     rows = docs.join(stored(spans, "passage-spans"), F.col("doc_id") == F.col("_id"), "left")
 
     def rest(data: Column) -> Column:

@@ -131,6 +131,17 @@ def test_passage_is_kept_once_and_clean_texts_stay(spark):
     assert "Sentence 5" not in left[2].text and left[2].text.startswith("Quite another start of") and left[2].n_chars == len(left[2].text)
 
 
+def test_texts_stay_in_place_when_passages_are_removed(spark):
+    """However many passages there are, only these are shuffled by document. The texts are made up for the test."""
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = documents(spark, [f"first {passage} end", f"second {passage} end"])
+    with settings_held(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = passages.remove_passages(docs)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["_id"]
+        assert sorted(len(r.text.split()) for r in rows.collect()) == [1, 62]
+
+
 def test_passages_of_short_sentences_are_found(spark):
     """Sentences of 8 and 9 words, each a paragraph by itself."""
     passage = " ".join(f"Short line {i} has {i * i} words to say{' here' * (i % 2)}." for i in range(7))

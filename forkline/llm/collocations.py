@@ -11,6 +11,9 @@ along an array. Of each distinct phrase a block sends its 64-bit key and count o
 up and tell every block which of its phrases are frequent. A phrase in half of all texts is one entry a
 block there, so no task gets more than its share. One block for each phrase reports it. Blocks are stored
 in parts by their number and stay where they are: only keys and counts are shuffled.
+
+Distinct pairs of words are the most by far. Their counts would take more room than the blocks, so they
+are taken from the stored blocks when they are shuffled, and not stored themselves.
 """
 
 from __future__ import annotations
@@ -76,7 +79,7 @@ class Block(NamedTuple):
 
     sequence: number of each word, or 0; ends, letters: the words by number, in a row, number 0 being
     empty; keys, counts: of the words, by number. waiting: phrases to report once longer ones are known,
-    as places, counts and cuts, l and r in turn.
+    as places, counts and cuts, l and r in turn. Keys are not stored, as they follow from the words.
     """
 
     sequence: np.ndarray
@@ -90,6 +93,33 @@ class Block(NamedTuple):
         ends, held = self.ends, self.letters
         return b" ".join(held[ends[i - 1] : ends[i]].tobytes() for i in self.sequence[at : at + width].tolist()).decode("utf-8", "replace")
 
+    def places(self, width: int) -> np.ndarray:
+        """Where so many words follow each other."""
+        solid = np.append(self.sequence > 0, np.zeros(width, dtype=bool))
+        whole = solid[: len(self.sequence)].copy()
+        for i in range(1, width):
+            whole &= solid[i : len(self.sequence) + i]
+        return np.flatnonzero(whole)
+
+    def pack(self, *tables: np.ndarray) -> bytes:
+        return pack(self.sequence, np.diff(self.ends, prepend=0), self.letters, self.counts, self.waiting, *tables)
+
+
+def _word_keys(ends: np.ndarray, letters: np.ndarray, lang: str) -> np.ndarray:
+    """Keys of a block's words, by number; equal words of different languages have different ones."""
+    hashes = hash_spans(np.append(letters, np.zeros(8, np.uint8)), np.append(0, ends[:-1]), ends)
+    keys = mix(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
+    keys[0] = 0
+    return keys
+
+
+def _read_block(rows: pa.Table | pa.RecordBatch) -> tuple[int, str, Block, list[np.ndarray]]:
+    """Number, language, occurrences, and tables of frequent phrases."""
+    number, lang, packed = (rows[name][0].as_py() for name in ("block", "lang", "packed"))
+    sequence, sizes, letters, counts, waiting, *tables = unpack(packed)
+    ends = np.cumsum(sizes)
+    return number, lang, Block(sequence, ends, letters, _word_keys(ends, letters, lang), counts, waiting), tables
+
 
 def _row(**values) -> dict:
     return {name: values.get(name) for name in SCHEMA.names}
@@ -139,9 +169,9 @@ def number_words(docs: DataFrame, buckets: int) -> DataFrame:
             for part in held[lang]:
                 letters.update(zip(part[2].tolist(), part[3], strict=True))
             words = [letters[key] for key in keys[order].tolist()]
-            seed = np.uint64(xxhash.xxh3_64_intdigest(lang))
-            block = Block(sequence, np.cumsum([0, *map(len, words)]), np.frombuffer(b"".join(words), np.uint8), np.append(np.uint64(0), mix(keys[order] ^ seed)), np.append(0, counts[order]), np.zeros(0, np.int64))
-            rows = [_row(kind="block", block=number, lang=lang, n=len(hashes), packed=pack(*block)), *_send(block.keys[1:], block.counts[1:], number, buckets)]
+            ends, joined = np.cumsum([0, *map(len, words)]), np.frombuffer(b"".join(words), np.uint8)
+            block = Block(sequence, ends, joined, _word_keys(ends, joined, lang), np.append(0, counts[order]), np.zeros(0, np.int64))
+            rows = [_row(kind="block", block=number, lang=lang, n=len(hashes), packed=block.pack()), *_send(block.keys[1:], block.counts[1:], number, buckets)]
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
         for batch in text_slices(batches):
@@ -207,6 +237,19 @@ def count_phrases(counts: DataFrame, least: int) -> DataFrame:
     return counts.select("bucket", "block", "packed").repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(run, ROWS)
 
 
+def send_pairs(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Counts of each block's pairs of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                number, _, block, _ = _read_block(batch.slice(at, 1))
+                keys = _phrase_keys(block.keys[block.sequence], block.places(2), 2)
+                yield pa.RecordBatch.from_pylist(list(_send(*np.unique(keys, return_counts=True), number, buckets)), SCHEMA)
+
+    return blocks.select("block", "lang", "packed").mapInArrow(run, ROWS)
+
+
 def _phrase_keys(words: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     """Keys of the phrases of so many words that begin at these places."""
     key = words[at]
@@ -243,11 +286,7 @@ def _extend(block: Block, tables: list[np.ndarray], frequent: list[np.ndarray],
         letters = block.letters[np.repeat(np.isin(np.arange(len(sizes)), kept), sizes)]
         block = Block(sequence, np.append(0, np.cumsum(sizes[kept])), letters, np.append(np.uint64(0), block.keys[kept]), np.append(0, counts[kept]), block.waiting)
     words = block.keys[sequence]
-    solid = np.append(sequence > 0, np.zeros(longest + 1, dtype=bool))
-    whole = solid[: len(sequence)].copy()
-    for i in range(1, width):
-        whole &= solid[i : len(sequence) + i]
-    places = np.flatnonzero(whole)
+    places = block.places(width)
     count = np.zeros(len(sequence) + 1, np.int64)
     if width == 1:
         count[places] = block.counts[sequence[places]]
@@ -284,13 +323,11 @@ def _extend(block: Block, tables: list[np.ndarray], frequent: list[np.ndarray],
 
 
 def extend_phrases(blocks: DataFrame, frequent: DataFrame, width: int, longest: int, buckets: int) -> DataFrame:
-    """Blocks with what is frequent of this width, phrases to report, and counts of phrases one word longer."""
+    """Blocks with what is frequent of this width, phrases to report, and counts of phrases one word longer, except those of pairs."""
 
     def solve(held: pa.Table, lists: pa.Table) -> pa.Table:
         """A block, with the lists of its frequent phrases."""
-        block, lang, packed = (held[name][0].as_py() for name in ("block", "lang", "packed"))
-        arrays = unpack(packed)
-        held, tables = Block(*arrays[:6]), arrays[6:]
+        block, lang, held, tables = _read_block(held)
         parts = [unpack(some.as_py()) for some in lists["packed"]]
         merged = [np.concatenate([part[i] for part in parts]) for i in range(3)] if parts else [np.zeros(0, kind) for kind in (np.uint64, np.int64, np.uint8)]
         order = np.argsort(merged[0])
@@ -300,8 +337,8 @@ def extend_phrases(blocks: DataFrame, frequent: DataFrame, width: int, longest:
         held, report, keys = _extend(held, tables, merged, width, longest)
         rows = [_row(kind="phrase", block=block, lang=lang, phrase=phrase, a=a, cuts=[{"l": int(l), "r": int(r)} for l, r in cuts]) for phrase, a, cuts in report]
         if width < longest:
-            rows.append(_row(kind="block", block=block, lang=lang, packed=pack(*held, *tables)))
-            rows += _send(*np.unique(keys, return_counts=True), block, buckets)
+            rows.append(_row(kind="block", block=block, lang=lang, packed=held.pack(*tables)))
+            rows += _send(*np.unique(keys, return_counts=True), block, buckets) if width > 1 else []
         return pa.Table.from_pylist(rows, SCHEMA)
 
     blocks, lists = blocks.select("block", "lang", "packed"), frequent.select("block", "packed")
@@ -321,8 +358,9 @@ def find_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[D
     totals = stored(rows.where("kind = 'block'").groupBy("lang").agg(F.sum("n").alias("n")), "phrase-totals")
     found = None
     for width in range(1, longest + 1):
-        frequent = count_phrases(rows.where("kind = 'counts'"), least)
-        rows = steps.store(extend_phrases(rows.where("kind = 'block'"), frequent, width, longest, buckets), f"phrases-{width}")
+        blocks = rows.where("kind = 'block'")
+        frequent = count_phrases(send_pairs(blocks, buckets) if width == 2 else rows.where("kind = 'counts'"), least)
+        rows = steps.store(extend_phrases(blocks, frequent, width, longest, buckets), f"phrases-{width}")
         some = rows.where("kind = 'phrase'").select("lang", "phrase", "a", "cuts")
         some = stored(some, "phrases-found") if width < longest else some
         found = some if found is None else found.unionByName(some)

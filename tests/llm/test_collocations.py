@@ -75,3 +75,13 @@ def test_sorted_keys_are_packed_smaller():
     for some in (keys, keys[::-1], keys[:0]):
         assert np.array_equal(collocations.unpack(collocations.pack(some))[0], some)
     assert len(collocations.pack(keys)) < 7 * len(keys)
+
+
+def test_counts_of_pairs_are_not_stored(spark):
+    """They would take more room than the blocks that they are taken from."""
+    docs = spark.createDataFrame([("en", "new york state")] * 9, "lang string, text string")
+    rows = stored_by(collocations.number_words(docs, 8), "block", 8, "test-blocks")
+    blocks = collocations.extend_phrases(rows.where("kind = 'block'"), collocations.count_phrases(rows.where("kind = 'counts'"), 8), 1, 5, 8)
+    assert {r.kind for r in blocks.collect()} == {"block"}
+    pairs = [collocations.unpack(r.packed) for r in collocations.send_pairs(blocks, 8).collect()]
+    assert len({key for keys, _ in pairs for key in keys.tolist()}) == 2 and sum(int(counts.sum()) for _, counts in pairs) == 18

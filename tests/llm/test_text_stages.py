@@ -139,7 +139,7 @@ def test_texts_stay_in_place_when_passages_are_removed(spark):
         rows = passages.remove_passages(docs)
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["_id"]
-        assert sorted(len(r.text.split()) for r in rows.collect()) == [1, 62]
+        assert sorted(len(r.text.split()) for r in rows.collect()) == [0, 62]  # the second text is a near copy as a whole
 
 
 def test_passages_of_short_sentences_are_found(spark):
